@@ -65,13 +65,14 @@ def _rings(s: Column) -> Column:
     return F.transform(F.split(s, r"\),\("), _points)
 
 
-def parse_wkt(wkt: Column, kinds: tuple[str, ...] | None = None) -> Column:
+def parse_wkt(wkt: Column, kinds: tuple[str, ...] | None = None, allow_empty: bool = False) -> Column:
     """Parse WKT text into a geometry struct.
 
     Keyword case and white space are free.  Text that is null, ``EMPTY``, not
     one of ``kinds`` (default: all five supported kinds) or malformed gives
     null.  Polygon rings must have at least four vertices and end at their
-    first vertex; line strings need at least two vertices.
+    first vertex; line strings need at least two vertices.  With
+    ``allow_empty``, ``<KIND> EMPTY`` gives a geometry with no parts.
     """
     kinds = kinds or tuple(WKT_PATTERNS)
     s = normalize_wkt(wkt)
@@ -95,7 +96,12 @@ def parse_wkt(wkt: Column, kinds: tuple[str, ...] | None = None) -> Column:
     for k in kinds:
         ok = ok | ((kind == k) & s.rlike(WKT_PATTERNS[k]))
     geom = F.struct(kind.alias("kind"), parts.alias("parts"))
-    return F.when(ok & _well_formed(geom), geom)
+    parsed = F.when(ok & _well_formed(geom), geom)
+    if not allow_empty:
+        return parsed
+    empty_kind = F.regexp_extract(s, r"^([A-Z]+) EMPTY$", 1)
+    empty = F.struct(empty_kind.alias("kind"), F.array().cast(PARTS).alias("parts"))
+    return F.when(empty_kind.isin(*kinds), empty).otherwise(parsed)
 
 
 def _well_formed(g: Column) -> Column:

@@ -71,12 +71,16 @@ def landmark_shapes(spark: SparkSession, data_dir: str, *, simple_only: bool = T
 
 
 def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """street_edges with ``geom`` parsed as (multi)line strings."""
-    return read_table(spark, data_dir, "street_edges").withColumn("geom", parse_wkt(F.col("wkt"), LINEAR))
+    """street_edges with ``geom`` parsed as (multi)line strings; ``EMPTY`` parses
+    to a geometry with no parts, null or malformed text to null."""
+    return read_table(spark, data_dir, "street_edges").withColumn(
+        "geom", parse_wkt(F.col("wkt"), LINEAR, allow_empty=True)
+    )
 
 
 def edge_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct parsable non-empty edges with segments and bounding box."""
-    e = edge_rows(spark, data_dir).filter(F.col("geom").isNotNull()).dropDuplicates(["edge_id"])
+    e = edge_rows(spark, data_dir).filter(F.col("geom").isNotNull() & (F.size(F.col("geom.parts")) > 0))
+    e = e.dropDuplicates(["edge_id"])
     e = e.withColumn("segs", G.segments(F.col("geom")))
     return G.with_bbox(e, "geom")
