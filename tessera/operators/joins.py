@@ -26,7 +26,7 @@ from tessera.operators.cells import (
     CELL_X, CELL_Y, cell_of, choose_cell_size, explode_box_cells, owner_cell_filter, polygon_cells,
     with_point_cell,
 )
-from tessera.session import checked_broadcast
+from tessera.session import checked_broadcast, work_dir
 
 
 def point_polygon_join(points: DataFrame, polygons: DataFrame, *, x: str, y: str, segs: str = "segs",
@@ -96,77 +96,83 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: st
              distance_col: str = "distance") -> DataFrame:
     """Exact k nearest right points for every left point (ties by ``right_key``).
 
-    1. Right points are counted per grid cell (a map-side combined aggregate).
-    2. Each left point grows a square block of cells (rings 1, 2, 4, ...) until
-       it holds at least k right points; the farthest corner of that block
-       bounds the k-th distance.
-    3. Left points are copied to the cells that the bounding circle meets,
-       joined with the right points of those cells, and ranked per left point.
-    A left point never sees more cells than its bound needs, and the right
-    side is scanned for one join only.
+    1. Right points are counted per fine grid cell (a map-side combined
+       aggregate; only non-empty cells remain).
+    2. Each left point looks at the 3 x 3 block of cells around its own at
+       level 0, 1, 2, ... (cells 2^level times wider, counts summed from the
+       fine table) and stops at the first level whose block holds at least k
+       right points; the block's farthest corner bounds the k-th distance.
+    3. Per level used, left points are copied to the cells of that level that
+       their bounding circle meets (at most 7 x 7), joined with the right
+       points of those cells, and every left point keeps its k nearest.
     """
     L = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull())
     R = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull())
     if size is None:
         size = _knn_cell_size(R, rx, ry, k)
-    rc = with_point_cell(R, rx, ry, size).groupBy(CELL_X, CELL_Y).agg(F.count(F.lit(1)).alias("_n"))
-    total = rc.agg(F.sum("_n")).first()[0] or 0
+    rc0 = with_point_cell(R.select(rx, ry), rx, ry, size).groupBy(CELL_X, CELL_Y).agg(F.count(F.lit(1)).alias("_n"))
+    stats = rc0.agg(F.sum("_n"), F.max(CELL_X) - F.min(CELL_X), F.max(CELL_Y) - F.min(CELL_Y)).first()
+    total = stats[0] or 0
+    out_schema = (f"{left_key} {left.schema[left_key].dataType.simpleString()}, {rank_col} int, "
+                  f"{right_key} {right.schema[right_key].dataType.simpleString()}, {distance_col} double")
     if total == 0:
-        return L.limit(0).select(F.col(left_key), F.lit(None).cast("int").alias(rank_col),
-                                 F.lit(None).cast(right.schema[right_key].dataType).alias(right_key),
-                                 F.lit(None).cast("double").alias(distance_col))
-    rc = checked_broadcast(rc)
-    Lc = L.select(left_key, lx, ly).withColumn("_lcx", cell_of(F.col(lx), size)).withColumn("_lcy", cell_of(F.col(ly), size))
-
-    # Ring radius per left point: smallest tried ring whose block holds >= k points.
-    span = rc.agg(F.max(CELL_X) - F.min(CELL_X), F.max(CELL_Y) - F.min(CELL_Y)).first()
-    limit_ring = int(max(span[0], span[1])) + 1
+        return left.sparkSession.createDataFrame([], out_schema)
     need = min(k, total)
-    rings = []
-    r = 1
-    while True:
-        rings.append(min(r, limit_ring + 1))
-        if r > limit_ring:
-            break
-        r *= 2
-    resolved = None
+    work_dir(left.sparkSession)
+    Lc = L.select(left_key, lx, ly).withColumn("_lcx", cell_of(F.col(lx), size)).withColumn("_lcy", cell_of(F.col(ly), size))
     pending = Lc
-    for rho in rings:
+    per_level = []
+    for m in range(62):
+        rcm = checked_broadcast(
+            rc0.groupBy(F.shiftright(CELL_X, m).alias(CELL_X), F.shiftright(CELL_Y, m).alias(CELL_Y)).agg(F.sum("_n").alias("_n"))
+        )
+        cx, cy = F.shiftright("_lcx", m), F.shiftright("_lcy", m)
         blk = (
-            pending.withColumn(CELL_X, F.explode(F.sequence(F.col("_lcx") - rho, F.col("_lcx") + rho)))
-            .withColumn(CELL_Y, F.explode(F.sequence(F.col("_lcy") - rho, F.col("_lcy") + rho)))
-            .join(rc, [CELL_X, CELL_Y])
+            pending.withColumn(CELL_X, F.explode(F.sequence(cx - 1, cx + 1)))
+            .withColumn(CELL_Y, F.explode(F.sequence(cy - 1, cy + 1)))
+            .join(rcm, [CELL_X, CELL_Y])
             .groupBy(left_key).agg(F.sum("_n").alias("_got"))
+            .filter(F.col("_got") >= need)
         )
-        ok = pending.join(blk.filter(F.col("_got") >= need), left_key, "left_semi").withColumn("_rho", F.lit(rho))
-        resolved = ok if resolved is None else resolved.unionByName(ok)
-        pending = pending.join(blk.filter(F.col("_got") >= need), left_key, "left_anti")
-        if rho == rings[-1] or pending.isEmpty():
+        done = pending.join(blk, left_key, "left_semi")
+        done = done.checkpoint()
+        pending = pending.join(blk, left_key, "left_anti").checkpoint()
+        per_level.append((m, done))
+        if pending.isEmpty():
             break
-    s = F.lit(float(size))
-    bx0 = (F.col("_lcx") - F.col("_rho")) * s
-    bx1 = (F.col("_lcx") + F.col("_rho") + 1) * s
-    by0 = (F.col("_lcy") - F.col("_rho")) * s
-    by1 = (F.col("_lcy") + F.col("_rho") + 1) * s
-    bound = F.hypot(F.greatest(F.col(lx) - bx0, bx1 - F.col(lx)), F.greatest(F.col(ly) - by0, by1 - F.col(ly)))
-    cand = (
-        resolved.withColumn("_bound", bound)
-        .withColumn(CELL_X, F.explode(F.sequence(cell_of(F.col(lx) - F.col("_bound"), size), cell_of(F.col(lx) + F.col("_bound"), size))))
-        .withColumn(CELL_Y, F.explode(F.sequence(cell_of(F.col(ly) - F.col("_bound"), size), cell_of(F.col(ly) + F.col("_bound"), size))))
-        .select(left_key, lx, ly, "_bound", CELL_X, CELL_Y)
-    )
-    cand = checked_broadcast(cand)
-    Rc = with_point_cell(R.select(right_key, rx, ry), rx, ry, size)
-    pairs = (
-        Rc.join(cand, [CELL_X, CELL_Y])
-        .withColumn(distance_col, F.hypot(F.col(rx) - F.col(lx), F.col(ry) - F.col(ly)))
-        .filter(F.col(distance_col) <= F.col("_bound"))
-    )
+    parts = []
+    for m, done in per_level:
+        side = float(size) * (2 ** m)
+        S = F.lit(side)
+        ccx, ccy = F.shiftright("_lcx", m), F.shiftright("_lcy", m)
+        bound = F.hypot(
+            F.greatest(F.col(lx) - (ccx - 1) * S, (ccx + 2) * S - F.col(lx)),
+            F.greatest(F.col(ly) - (ccy - 1) * S, (ccy + 2) * S - F.col(ly)),
+        )
+        cand = (
+            done.withColumn("_bound", bound)
+            .withColumn(CELL_X, F.explode(F.sequence(cell_of(F.col(lx) - F.col("_bound"), side),
+                                                     cell_of(F.col(lx) + F.col("_bound"), side))))
+            .withColumn(CELL_Y, F.explode(F.sequence(cell_of(F.col(ly) - F.col("_bound"), side),
+                                                     cell_of(F.col(ly) + F.col("_bound"), side))))
+            .select(left_key, lx, ly, "_bound", CELL_X, CELL_Y)
+        )
+        cand = checked_broadcast(cand)
+        Rc = with_point_cell(R.select(right_key, rx, ry), rx, ry, side)
+        parts.append(
+            Rc.join(cand, [CELL_X, CELL_Y])
+            .withColumn(distance_col, F.hypot(F.col(rx) - F.col(lx), F.col(ry) - F.col(ly)))
+            .filter(F.col(distance_col) <= F.col("_bound"))
+            .select(left_key, right_key, distance_col)
+        )
+    pairs = parts[0]
+    for p_ in parts[1:]:
+        pairs = pairs.unionByName(p_)
     w = Window.partitionBy(left_key).orderBy(F.col(distance_col), F.col(right_key))
     return (
         pairs.withColumn(rank_col, F.row_number().over(w))
         .filter(F.col(rank_col) <= k)
-        .select(left_key, rank_col, right_key, distance_col)
+        .select(left_key, F.col(rank_col).cast("int").alias(rank_col), right_key, distance_col)
     )
 
 
@@ -188,3 +194,50 @@ def polygon_pairs_exact(pairs: DataFrame, lsegs: str, rsegs: str, *, lpoint: Col
     l_in_r = G.covers_point(F.col(rsegs), lpoint["x"], lpoint["y"])
     r_in_l = G.covers_point(F.col(lsegs), rpoint["x"], rpoint["y"])
     return edge_hit | l_in_r | r_in_l
+
+
+def polygon_cell_lists(polygons: DataFrame, *, key: str, segs: str = "segs", size: float | None = None,
+                       box: tuple[str, str, str, str] = ("xmin", "ymin", "xmax", "ymax"),
+                       boundary_only: bool = False) -> tuple[DataFrame, float]:
+    """Per grid cell, the list of polygons meeting it: ``(_cx, _cy, cands)`` with
+    ``cands`` = array of ``{key, inside, segs}``.  A point then probes exactly one
+    row, which makes left joins (one null row per unmatched point) and
+    per-point de-duplication free of any row identifier or shuffle."""
+    if size is None:
+        size = choose_cell_size(polygons, *box)
+    cells = polygon_cells(polygons, segs, size, *box)
+    if boundary_only:
+        cells = cells.filter(~F.col("_inside"))
+    lists = cells.groupBy(CELL_X, CELL_Y).agg(
+        F.collect_list(F.struct(F.col(key).alias("key"), F.col("_inside").alias("inside"),
+                                F.col(segs).alias("segs"))).alias("cands")
+    )
+    return lists, size
+
+
+def point_polygon_probe(points: DataFrame, polygons: DataFrame, *, x: str, y: str, key: str,
+                        segs: str = "segs", mode: str = "covers", how: str = "inner", out: str = "match",
+                        size: float | None = None) -> DataFrame:
+    """Each point with the keys of the polygons it matches, one output row per
+    (point, polygon); with ``how='left'`` a point with no match (or no
+    coordinates) gives exactly one row with a null match.
+
+    ``mode``: ``covers`` (boundary counts), ``strict`` (interior only) or
+    ``boundary`` (exactly on a ring)."""
+    lists, size = polygon_cell_lists(polygons, key=key, segs=segs, size=size, boundary_only=(mode == "boundary"))
+    lists = checked_broadcast(lists)
+    px, py = F.col(x), F.col(y)
+    pts = points.withColumn(CELL_X, cell_of(px, size)).withColumn(CELL_Y, cell_of(py, size))
+    j = pts.join(lists, [CELL_X, CELL_Y], "left" if how == "left" else "inner")
+
+    def test(c):
+        if mode == "covers":
+            return c["inside"] | G.covers_point(c["segs"], px, py)
+        if mode == "strict":
+            return c["inside"] | G.contains_point_strict(c["segs"], px, py)
+        return G.on_boundary(c["segs"], px, py)
+    hits = F.transform(F.filter(F.col("cands"), test), lambda c: c["key"])
+    j = j.withColumn("_hits", hits).drop("cands", CELL_X, CELL_Y)
+    if how == "left":
+        return j.withColumn(out, F.explode_outer("_hits")).drop("_hits")
+    return j.withColumn(out, F.explode("_hits")).drop("_hits")

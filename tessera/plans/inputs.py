@@ -84,3 +84,13 @@ def edge_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     e = e.dropDuplicates(["edge_id"])
     e = e.withColumn("segs", G.segments(F.col("geom")))
     return G.with_bbox(e, "geom")
+
+
+def has_tag_key(tags: str, key: str):
+    """Some tag's key, trimmed, equals ``key`` exactly (case kept)."""
+    return F.exists(F.col(tags), lambda t: F.trim(t["k"]) == key)
+
+
+def amenity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OSM nodes carrying an ``amenity`` tag: the points of interest."""
+    return read_table(spark, data_dir, "osm_nodes").filter(has_tag_key("tags", "amenity"))
