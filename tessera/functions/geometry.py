@@ -453,3 +453,8 @@ def ring_simple(r: Column) -> Column:
 def rings_simple(g: Column) -> Column:
     """Every ring of the geometry is simple."""
     return F.forall(rings_of(g), ring_simple)
+
+
+def at(arr: Column, i) -> Column:
+    """1-based array element (negative from the end), null when out of range."""
+    return F.try_element_at(arr, i if isinstance(i, Column) else F.lit(i))
