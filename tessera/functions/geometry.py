@@ -23,6 +23,14 @@ PARTS = T.ArrayType(MEMBER)
 GEOMETRY = T.StructType([T.StructField("kind", T.StringType()), T.StructField("parts", PARTS)])
 SEGMENT = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")])
 
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Higher-order functions are interpreted, so an expression used twice is
+    computed twice; binding it to a lambda variable computes it once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
 # ---------------------------------------------------------------------------
 # WKT parsing
 # ---------------------------------------------------------------------------
@@ -178,18 +186,30 @@ def segments(g: Column) -> Column:
     return F.flatten(F.transform(rings_of(g), ring_segments))
 
 
+def bbox_struct(g: Column) -> Column:
+    """``{xmin, ymin, xmax, ymax}`` of all vertices in one pass (null fields when empty)."""
+    init = F.struct(*(F.lit(None).cast("double").alias(k) for k in ("xmin", "ymin", "xmax", "ymax")))
+
+    def step(b, p):
+        return F.struct(
+            F.least(b["xmin"], p["x"]).alias("xmin"), F.least(b["ymin"], p["y"]).alias("ymin"),
+            F.greatest(b["xmax"], p["x"]).alias("xmax"), F.greatest(b["ymax"], p["y"]).alias("ymax"),
+        )
+
+    return F.aggregate(vertices(g), init, step)
+
+
 def bbox(g: Column) -> dict[str, Column]:
-    v = vertices(g)
-    xs = F.transform(v, lambda p: p["x"])
-    ys = F.transform(v, lambda p: p["y"])
-    return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
+    b = bbox_struct(g)
+    return {k: b[k] for k in ("xmin", "ymin", "xmax", "ymax")}
 
 
 def with_bbox(df, geom_col: str, prefix: str = ""):
-    """Add ``xmin, ymin, xmax, ymax`` columns of ``geom_col``."""
-    for k, c in bbox(F.col(geom_col)).items():
-        df = df.withColumn(prefix + k, c)
-    return df
+    """Add ``xmin, ymin, xmax, ymax`` columns of ``geom_col`` (one pass over the vertices)."""
+    df = df.withColumn("_bbox", bbox_struct(F.col(geom_col)))
+    for k in ("xmin", "ymin", "xmax", "ymax"):
+        df = df.withColumn(prefix + k, F.col("_bbox")[k])
+    return df.drop("_bbox")
 
 
 def n_vertices(g: Column) -> Column:
@@ -265,9 +285,9 @@ def ring_signed_area(r: Column) -> Column:
 
 def member_area(m: Column) -> Column:
     """Area of one polygon: shell less holes (absolute values)."""
-    abs_areas = F.transform(m, lambda r: F.abs(ring_signed_area(r)))
-    return F.aggregate(
-        abs_areas, F.lit(0.0), lambda a, t: a + t, lambda a: 2 * F.element_at(abs_areas, 1) - a
+    return let(
+        F.transform(m, lambda r: F.abs(ring_signed_area(r))),
+        lambda areas: F.aggregate(areas, F.lit(0.0), lambda a, t: a + t, lambda a: 2 * F.element_at(areas, 1) - a),
     )
 
 
@@ -292,42 +312,42 @@ def centroid(g: Column) -> Column:
 
     Each ring's moments are taken about a common origin (the first vertex)
     and signed so shells add and holes subtract whatever their orientation.
-    """
-    v0 = F.element_at(vertices(g), 1)
-    ox, oy = v0["x"], v0["y"]
-
-    def ring_moments(r: Column, is_shell: Column) -> Column:
-        segs = ring_segments(r)
-        acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-
-        def step(acc: Column, s: Column) -> Column:
-            x1, y1 = s["x1"] - ox, s["y1"] - oy
-            x2, y2 = s["x2"] - ox, s["y2"] - oy
-            c = x1 * y2 - x2 * y1
-            return F.struct(
-                (acc["a"] + c).alias("a"), (acc["mx"] + (x1 + x2) * c).alias("mx"),
-                (acc["my"] + (y1 + y2) * c).alias("my"),
-            )
-
-        m = F.aggregate(segs, acc0, step)
-        sign = F.when(m["a"] >= 0, 1.0).otherwise(-1.0) * F.when(is_shell, 1.0).otherwise(-1.0)
-        return F.struct((m["a"] * sign).alias("a"), (m["mx"] * sign).alias("mx"), (m["my"] * sign).alias("my"))
-
-    per_ring = F.flatten(
-        F.transform(g["parts"], lambda m: F.transform(m, lambda r, i: ring_moments(r, i == 0)))
-    )
-    tot = F.aggregate(
-        per_ring,
-        F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
-        lambda acc, t: F.struct(
-            (acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"), (acc["my"] + t["my"]).alias("my")
-        ),
-    )
-    a3 = tot["a"] * 3
-    return F.when(
-        tot["a"] != 0,
-        F.struct((ox + tot["mx"] / a3).alias("x"), (oy + tot["my"] / a3).alias("y")),
-    )
+    Intermediate values are bound once (``let``, ``finish``) so nothing is
+    recomputed."""
+    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+
+    def with_origin(o: Column) -> Column:
+        ox, oy = o["x"], o["y"]
+
+        def ring_moments(r: Column, is_shell: Column) -> Column:
+            def step(acc: Column, s: Column) -> Column:
+                x1, y1 = s["x1"] - ox, s["y1"] - oy
+                x2, y2 = s["x2"] - ox, s["y2"] - oy
+                c = x1 * y2 - x2 * y1
+                return F.struct(
+                    (acc["a"] + c).alias("a"), (acc["mx"] + (x1 + x2) * c).alias("mx"),
+                    (acc["my"] + (y1 + y2) * c).alias("my"),
+                )
+
+            def signed(m: Column) -> Column:
+                sign = F.when(m["a"] >= 0, 1.0).otherwise(-1.0) * F.when(is_shell, 1.0).otherwise(-1.0)
+                return F.struct((m["a"] * sign).alias("a"), (m["mx"] * sign).alias("mx"), (m["my"] * sign).alias("my"))
+
+            return F.aggregate(ring_segments(r), zero, step, signed)
+
+        per_ring = F.flatten(F.transform(g["parts"], lambda m: F.transform(m, lambda r, i: ring_moments(r, i == 0))))
+
+        def add(acc: Column, t: Column) -> Column:
+            return F.struct((acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"),
+                            (acc["my"] + t["my"]).alias("my"))
+
+        def finish(t: Column) -> Column:
+            return F.when(t["a"] != 0, F.struct((ox + t["mx"] / (t["a"] * 3)).alias("x"),
+                                                (oy + t["my"] / (t["a"] * 3)).alias("y")))
+
+        return F.aggregate(per_ring, zero, add, finish)
+
+    return let(F.element_at(vertices(g), 1), with_origin)
 
 
 # ---------------------------------------------------------------------------

@@ -59,8 +59,8 @@ def zone_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = G.centroid(F.col("geom"))
-    return _parsed_zones(spark, data_dir).select("zone_id", c["x"].alias("cx"), c["y"].alias("cy"))
+    z = _parsed_zones(spark, data_dir).withColumn("c", G.centroid(F.col("geom")))
+    return z.select("zone_id", F.col("c.x").alias("cx"), F.col("c.y").alias("cy"))
 
 
 def zone_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The count runs once on the small side; a larger side is returned as is
-    and the join falls back to a shuffle join.
+    The side is first checkpointed to the shared work folder, so counting it
+    and joining with it do not compute it twice (and a lost executor does not
+    recompute its lineage).  A larger side is returned unmarked and the join
+    falls back to a shuffle join on the same keys.
     """
+    work_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -117,9 +117,15 @@ def _decode_hex_polygonal(col: pd.Series) -> pd.DataFrame:
     })
 
 
+_DECODE_ONCE = _decode_hex_polygonal.asNondeterministic()
+
+
 def from_hex_wkb(col: Column) -> Column:
-    """Geometry (POLYGON or MULTIPOLYGON) from hex WKB text; null when undecodable."""
-    g = _decode_hex_polygonal(col)
+    """Geometry (POLYGON or MULTIPOLYGON) from hex WKB text; null when undecodable.
+
+    The decoder is marked non-deterministic so Catalyst keeps it in one place
+    instead of copying it into every filter pushed below it (one decode per row)."""
+    g = _DECODE_ONCE(col)
     return F.when(g["kind"].isNotNull(), g)
 
 
