@@ -478,3 +478,22 @@ def rings_simple(g: Column) -> Column:
 def at(arr: Column, i) -> Column:
     """1-based array element (negative from the end), null when out of range."""
     return F.try_element_at(arr, i if isinstance(i, Column) else F.lit(i))
+
+
+def segments_cross(a: Column, b: Column) -> Column:
+    """Proper crossing: the segments meet at a single point interior to both."""
+    o1 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
+    o2 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
+    o3 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
+    o4 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
+    return (o1 * o2 < 0) & (o3 * o4 < 0)
+
+
+def oriented(g: Column) -> Column:
+    """Polygon rings reoriented so the area lies on the left of every edge:
+    shells counter-clockwise, holes clockwise."""
+    def member(m: Column) -> Column:
+        return F.transform(m, lambda r, i: let(ring_signed_area(r), lambda a: F.when(
+            ((i == 0) & (a < 0)) | ((i > 0) & (a > 0)), F.reverse(r)).otherwise(r)))
+
+    return F.struct(g["kind"].alias("kind"), F.transform(g["parts"], member).alias("parts"))

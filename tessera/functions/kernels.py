@@ -5,6 +5,8 @@ executors inside vectorised UDFs or ``mapInPandas``; Spark partitions the work.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -122,3 +124,88 @@ def simplify_counts(tol: float):
         return pd.Series(out, dtype="Int32")
 
     return _count
+
+
+def _seg_arrays(segs) -> np.ndarray:
+    return np.array([(s["x1"], s["y1"], s["x2"], s["y2"]) for s in segs], dtype=float).reshape(-1, 4)
+
+
+def _inside_strict(px: np.ndarray, py: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Even-odd test of many points against segment array ``b`` (boundary not handled)."""
+    x1, y1, x2, y2 = (b[:, k][None, :] for k in range(4))
+    pxx, pyy = px[:, None], py[:, None]
+    straddle = (y1 > pyy) != (y2 > pyy)
+    cross = (x2 - x1) * (pyy - y1) - (y2 - y1) * (pxx - x1)
+    hit = straddle & (cross * (y2 - y1) > 0)
+    return (hit.sum(axis=1) % 2) == 1
+
+
+def _on_boundary(px, py, b, eps):
+    """Points on a segment of ``b`` (within eps of it); returns (on, same_dir_index)."""
+    x1, y1, x2, y2 = (b[:, k][None, :] for k in range(4))
+    dx, dy = x2 - x1, y2 - y1
+    l2 = dx * dx + dy * dy
+    t = np.clip(((px[:, None] - x1) * dx + (py[:, None] - y1) * dy) / np.where(l2 > 0, l2, 1), 0, 1)
+    d = np.hypot(px[:, None] - (x1 + t * dx), py[:, None] - (y1 + t * dy))
+    near = d <= eps
+    return near.any(axis=1), near
+
+
+def _pieces_inside(a: np.ndarray, b: np.ndarray, eps: float, keep_shared_same: bool) -> float:
+    """Sum of x dy - y dx over the pieces of ``a``'s edges inside ``b``.  Pieces
+    running along ``b``'s boundary count only when ``keep_shared_same`` and the
+    two edges point the same way (the areas lie on the same side)."""
+    total = 0.0
+    bx1, by1, bx2, by2 = b[:, 0], b[:, 1], b[:, 2], b[:, 3]
+    for x1, y1, x2, y2 in a:
+        dx, dy = x2 - x1, y2 - y1
+        ex, ey = bx2 - bx1, by2 - by1
+        den = dx * ey - dy * ex
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = ((bx1 - x1) * ey - (by1 - y1) * ex) / den
+            u = ((bx1 - x1) * dy - (by1 - y1) * dx) / den
+        ok = (den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
+        ts = [0.0, 1.0] + list(t[ok])
+        # collinear overlaps: split at the other segment's end points lying on this edge
+        l2 = dx * dx + dy * dy
+        if l2 > 0:
+            for px, py in ((bx1, by1), (bx2, by2)):
+                s = ((px - x1) * dx + (py - y1) * dy) / l2
+                cr = np.abs((px - x1) * dy - (py - y1) * dx) / math.sqrt(l2)
+                sel = (s > 0) & (s < 1) & (cr <= eps)
+                ts += list(s[sel])
+        ts = np.unique(np.array(ts))
+        mx = x1 + dx * (ts[:-1] + ts[1:]) / 2
+        my = y1 + dy * (ts[:-1] + ts[1:]) / 2
+        on, near = _on_boundary(mx, my, b, eps)
+        inside = _inside_strict(mx, my, b) & ~on
+        if keep_shared_same and on.any():
+            same = (near * ((ex * dx + ey * dy) > 0)[None, :]).any(axis=1)
+            inside = inside | (on & same)
+        for k in np.nonzero(inside)[0]:
+            ax, ay = x1 + dx * ts[k], y1 + dy * ts[k]
+            bx, by = x1 + dx * ts[k + 1], y1 + dy * ts[k + 1]
+            total += ax * by - bx * ay
+    return total
+
+
+def intersection_area(a_segs, b_segs) -> float:
+    """Area of the intersection of two polygonal areas given as oriented segment
+    lists (area on the left of every edge), by integrating the boundary of the
+    intersection: pieces of each boundary inside the other area."""
+    a = _seg_arrays(a_segs)
+    b = _seg_arrays(b_segs)
+    if len(a) == 0 or len(b) == 0:
+        return 0.0
+    ox = min(a[:, [0, 2]].min(), b[:, [0, 2]].min())
+    oy = min(a[:, [1, 3]].min(), b[:, [1, 3]].min())
+    a = a - np.array([ox, oy, ox, oy])
+    b = b - np.array([ox, oy, ox, oy])
+    span = max(np.abs(a).max(), np.abs(b).max(), 1e-12)
+    eps = span * 1e-12
+    return abs(_pieces_inside(a, b, eps, True) + _pieces_inside(b, a, eps, False)) / 2
+
+
+@F.pandas_udf(T.DoubleType())
+def intersection_area_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([intersection_area(x, y) if x is not None and y is not None else None for x, y in zip(a, b)])

@@ -30,17 +30,20 @@ from tessera.session import checked_broadcast, work_dir
 
 
 def point_polygon_join(points: DataFrame, polygons: DataFrame, *, x: str, y: str, segs: str = "segs",
-                       mode: str = "covers", size: float | None = None,
+                       mode: str = "covers", size: float | None = None, per_side: int = 8,
                        box: tuple[str, str, str, str] = ("xmin", "ymin", "xmax", "ymax")) -> DataFrame:
     """Inner join of points with the polygons that cover them.
 
     ``polygons`` carries a segment list ``segs`` (all rings; the even-odd rule
     excludes holes) and a bounding box.  ``mode`` is ``covers`` (boundary
     counts) or ``strict`` (interior only).  Output: point columns plus polygon
-    columns, without segments and cell keys.
+    columns, without segments and cell keys.  ``per_side`` sets the cell side
+    to the median polygon box side / per_side: finer cells classify more of
+    each polygon as interior (no exact test) at the price of more cell rows,
+    which pays off when points far outnumber polygons.
     """
     if size is None:
-        size = choose_cell_size(polygons, *box)
+        size = choose_cell_size(polygons, *box, per_side=per_side)
     cells = polygon_cells(polygons, segs, size, *box).drop(*box)
     cells = checked_broadcast(cells)
     pts = with_point_cell(points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()), x, y, size)
@@ -53,7 +56,13 @@ def point_polygon_join(points: DataFrame, polygons: DataFrame, *, x: str, y: str
 def box_pairs(left: DataFrame, right: DataFrame, *, size: float | None = None, broadcast_right: bool = True,
               lbox: tuple[str, str, str, str] = ("l_xmin", "l_ymin", "l_xmax", "l_ymax"),
               rbox: tuple[str, str, str, str] = ("r_xmin", "r_ymin", "r_xmax", "r_ymax")) -> DataFrame:
-    """Pairs of rows whose closed bounding boxes meet, each pair exactly once."""
+    """Pairs of rows whose closed bounding boxes meet, each pair exactly once.
+
+    Both sides are checkpointed first: sizing the cells and joining then read
+    the prepared shapes instead of parsing them again."""
+    work_dir(left.sparkSession)
+    left = left.checkpoint(eager=True)
+    right = right.checkpoint(eager=True)
     if size is None:
         size = max(
             choose_cell_size(left, *lbox, per_side=2),
