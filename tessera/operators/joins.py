@@ -250,3 +250,77 @@ def point_polygon_probe(points: DataFrame, polygons: DataFrame, *, x: str, y: st
     if how == "left":
         return j.withColumn(out, F.explode_outer("_hits")).drop("_hits")
     return j.withColumn(out, F.explode("_hits")).drop("_hits")
+
+
+# Offsets of the shifted curves, as fractions of the data extent.
+CURVE_SHIFTS = ((0.0, 0.0), (0.37, 0.29), (0.71, 0.53))
+
+
+def approx_knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: str, ly: str, right_key: str,
+                    rx: str, ry: str, shifts=CURVE_SHIFTS, order: int = 20, partitions: int | None = None,
+                    reach: int | None = None, rank_col: str = "rank", distance_col: str = "distance") -> DataFrame:
+    """Approximate k nearest right points per left point from Z-order neighbours.
+
+    For each shifted curve the union of both sides is range-partitioned on the
+    Morton key (balanced even for skewed data), sorted within partitions, and
+    every left point takes the ``reach`` (default 2k) right points just before
+    and after it.
+    Candidates from all curves are ranked by true distance; each returned
+    pair carries its exact distance and a right key appears once per left key."""
+    from tessera.functions.curves import morton
+
+    L = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull()).select(
+        F.col(left_key).cast("long").alias("lid"), F.col(lx).alias("x"), F.col(ly).alias("y"))
+    R = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull()).select(
+        F.col(right_key).cast("long").alias("rid"), F.col(rx).alias("x"), F.col(ry).alias("y"))
+    ext = R.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    lext = L.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
+    if ext[0] is None or lext[0] is None:
+        return left.sparkSession.createDataFrame([], f"{left_key} long, {rank_col} int, {right_key} long, {distance_col} double")
+    x0, y0 = min(ext[0], lext[0]), min(ext[1], lext[1])
+    span = max(max(ext[2], lext[2]) - x0, max(ext[3], lext[3]) - y0, 1e-12)
+    n = 2 ** order
+    cell = 2 * span / n
+    parts = partitions or max(left.sparkSession.sparkContext.defaultParallelism * 2, 2)
+    reach = reach or 2 * k
+
+    def key(sx, sy):
+        i = F.least(F.floor((F.col("x") - x0 + sx * span) / cell), F.lit(n - 1)).cast("long")
+        j = F.least(F.floor((F.col("y") - y0 + sy * span) / cell), F.lit(n - 1)).cast("long")
+        return morton(i, j)
+
+    def neighbours(it):
+        import numpy as np
+        import pandas as pd
+        frames = [f for f in it if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        r = pdf[pdf["side"] == 1]
+        lft = pdf[pdf["side"] == 0]
+        if r.empty or lft.empty:
+            return
+        rz = r["z"].to_numpy()
+        pos = np.searchsorted(rz, lft["z"].to_numpy())
+        out_l, out_r, out_d = [], [], []
+        rx_, ry_, rid = r["x"].to_numpy(), r["y"].to_numpy(), r["id"].to_numpy()
+        for lid, x, y, p in zip(lft["id"], lft["x"], lft["y"], pos):
+            lo, hi = max(0, p - reach), min(len(rz), p + reach)
+            d = np.hypot(rx_[lo:hi] - x, ry_[lo:hi] - y)
+            out_l += [lid] * (hi - lo)
+            out_r += list(rid[lo:hi])
+            out_d += list(d)
+        yield pd.DataFrame({"lid": out_l, "rid": out_r, "d": out_d})
+
+    cands = None
+    for sx, sy in shifts:
+        both = L.select(F.lit(0).alias("side"), F.col("lid").alias("id"), "x", "y").unionByName(
+            R.select(F.lit(1).alias("side"), F.col("rid").alias("id"), "x", "y")).withColumn("z", key(sx, sy))
+        c = both.repartitionByRange(parts, "z").sortWithinPartitions("z", "side").mapInPandas(
+            neighbours, "lid long, rid long, d double")
+        cands = c if cands is None else cands.unionByName(c)
+    best = cands.groupBy("lid", "rid").agg(F.min("d").alias("d"))
+    w = Window.partitionBy("lid").orderBy(F.col("d"), F.col("rid"))
+    return best.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k).select(
+        F.col("lid").alias(left_key), F.col(rank_col).cast("int").alias(rank_col), F.col("rid").alias(right_key),
+        F.col("d").alias(distance_col))

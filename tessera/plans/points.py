@@ -12,7 +12,7 @@ from tessera.functions import crs
 from tessera.functions import curves as C
 from tessera.functions import geometry as G
 from tessera.operators.cells import CELL_X, CELL_Y, cell_of, explode_box_cells, with_point_cell
-from tessera.operators.joins import knn_join, point_distance_join, point_polygon_probe
+from tessera.operators.joins import approx_knn_join, knn_join, point_distance_join, point_polygon_probe
 from tessera.plans import inputs as I
 from tessera.plans.benchmark import pickup_zone_pairs
 from tessera.session import checked_broadcast, fresh_dir, write_parquet
@@ -393,3 +393,12 @@ def pickup_nearest_edge(spark: SparkSession, data_dir: str, radius: float = 0.00
     j = j.filter(F.col("distance") <= radius)
     best = j.groupBy("trip_id").agg(F.min(F.struct("distance", "edge_id")).alias("b"))
     return best.select("trip_id", F.col("b.edge_id").alias("edge_id"), F.col("b.distance").alias("distance"))
+
+
+def pickup_approx_knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Approximate 5 nearest trips per point of interest from Z-order neighbours
+    on three shifted curves."""
+    poi = I.amenity_nodes(spark, data_dir).select("node_id", "lon", "lat")
+    trips = I.located_pickups(spark, data_dir).select("trip_id", "pickup_lon", "pickup_lat").dropDuplicates(["trip_id"])
+    return approx_knn_join(poi, trips, k, left_key="node_id", lx="lon", ly="lat", right_key="trip_id",
+                           rx="pickup_lon", ry="pickup_lat")
