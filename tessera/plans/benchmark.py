@@ -151,3 +151,22 @@ def landmark_pickup_join(spark: SparkSession, data_dir: str, out: str | None = N
     pairs = point_polygon_join(I.pickups(spark, data_dir).select("trip_id", "pickup_lon", "pickup_lat"), lm,
                                x="pickup_lon", y="pickup_lat").select("landmark_id", "trip_id")
     return write_parquet(pairs, _out(spark, out, "landmark_pickup_join"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs with a closed form.
+PICKUPS_IN_WINDOW_SQL = """
+SELECT trip_id, cab_id, pickup_ts, pickup_lon, pickup_lat
+FROM pickups
+WHERE pickup_lon BETWEEN -74.25 AND -73.7 AND pickup_lat BETWEEN 40.5 AND 40.9
+"""
+
+NEAREST_PICKUPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY distance, trip_id, ingested_at) AS INTEGER) AS rank,
+       trip_id, pickup_lon, pickup_lat, distance
+FROM (SELECT trip_id, pickup_lon, pickup_lat, ingested_at,
+             sqrt((pickup_lon + 73.973010) * (pickup_lon + 73.973010)
+                  + (pickup_lat - 40.763201) * (pickup_lat - 40.763201)) AS distance
+      FROM pickups WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL)
+ORDER BY distance, trip_id, ingested_at
+LIMIT 100
+"""

@@ -211,3 +211,27 @@ def svg_tiles(spark: SparkSession, data_dir: str, tiles_per_side: int = 4, out:
     if "://" not in base or base.startswith("file:"):
         R.write_tile_files(tiles, f"{base}/svg", "svg", "svg")
     return tiles
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs with a closed form.
+PICKUP_PIXEL_COUNTS_SQL = """
+SELECT CAST(least(floor((pickup_lon + 74.25) / 0.55 * 1000), 999) AS INTEGER) AS px,
+       CAST(least(floor((pickup_lat - 40.5) / 0.4 * 800), 799) AS INTEGER) AS py,
+       count(*) AS count
+FROM pickups
+WHERE pickup_lon BETWEEN -74.25 AND -73.7 AND pickup_lat BETWEEN 40.5 AND 40.9
+GROUP BY ALL
+"""
+
+HEAT_PYRAMID_SQL = """
+WITH p AS (
+  SELECT z AS level, 256 * (2 ^ z)::BIGINT AS w, pickup_lon AS x, pickup_lat AS y
+  FROM pickups, range(0, 6) t(z)
+  WHERE pickup_lon BETWEEN -74.25 AND -73.7 AND pickup_lat BETWEEN 40.5 AND 41.05),
+c AS (
+  SELECT level, least(floor((x + 74.25) / 0.55 * w), w - 1)::BIGINT AS col,
+         least(floor((40.5 + 0.55 - y) / 0.55 * w), w - 1)::BIGINT AS row FROM p)
+SELECT CAST(level AS INTEGER) AS level, CAST(col // 256 AS INTEGER) AS tile_x, CAST(row // 256 AS INTEGER) AS tile_y,
+       CAST(col % 256 AS INTEGER) AS px, CAST(row % 256 AS INTEGER) AS py, count(*) AS count
+FROM c GROUP BY ALL
+"""

@@ -402,3 +402,60 @@ def pickup_approx_knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     trips = I.located_pickups(spark, data_dir).select("trip_id", "pickup_lon", "pickup_lat").dropDuplicates(["trip_id"])
     return approx_knn_join(poi, trips, k, left_key="node_id", lx="lon", ly="lat", right_key="trip_id",
                            rx="pickup_lon", ry="pickup_lat")
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs with a closed form.
+PICKUP_BOX_3D_SQL = """
+SELECT trip_id, pickup_lon, pickup_lat, fare FROM pickups
+WHERE pickup_lon BETWEEN -74.1 AND -74.0 AND pickup_lat BETWEEN 40.65 AND 40.75 AND fare BETWEEN 10 AND 30
+"""
+
+PICKUPS_IN_CIRCLE_SQL = """
+SELECT trip_id, distance FROM (
+  SELECT trip_id, sqrt((pickup_lon + 73.973010) ^ 2 + (pickup_lat - 40.763201) ^ 2) AS distance
+  FROM pickups WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL)
+WHERE distance <= 0.01
+"""
+
+DAILY_EXTENTS_SQL = """
+SELECT CAST(pickup_ts AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS located,
+       min(pickup_lon) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS xmin,
+       min(pickup_lat) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS ymin,
+       max(pickup_lon) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS xmax,
+       max(pickup_lat) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS ymax
+FROM pickups GROUP BY ROLLUP (CAST(pickup_ts AS DATE))
+"""
+
+DISTINCT_LOCATIONS_SQL = """
+SELECT 'all' AS scope, count(*) AS rows, count(DISTINCT (pickup_lon + 0.0, pickup_lat + 0.0)) AS locations
+FROM pickups WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL
+UNION ALL
+SELECT 'hot_cab', count(*), count(DISTINCT (pickup_lon + 0.0, pickup_lat + 0.0))
+FROM pickups WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND cab_id = 900000000001
+"""
+
+TRIP_DISTANCES_SQL = """
+SELECT trip_id,
+       sqrt((dropoff_lon - pickup_lon) ^ 2 + (dropoff_lat - pickup_lat) ^ 2) AS dist_deg,
+       2 * 6371008.8 * asin(least(1.0, sqrt(sin(radians(dropoff_lat - pickup_lat) / 2) ^ 2
+           + cos(radians(pickup_lat)) * cos(radians(dropoff_lat)) * sin(radians(dropoff_lon - pickup_lon) / 2) ^ 2))) AS dist_m
+FROM (SELECT DISTINCT ON (trip_id) * FROM pickups)
+WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+"""
+
+MERCATOR_DEGREES_SQL = """
+SELECT trip_id, pickup_lon AS x, -(180 / pi()) * ln(tan(pi() / 4 - radians(pickup_lat) / 2)) AS y
+FROM (SELECT DISTINCT ON (trip_id) * FROM pickups)
+WHERE pickup_lon IS NOT NULL AND pickup_lat > -90 AND pickup_lat < 90
+"""
+
+INGEST_REASONS_SQL = """
+SELECT trip_id,
+       CASE WHEN pickup_lon IS NULL OR pickup_lat IS NULL THEN 'no_location'
+            WHEN pickup_lon = 0 AND pickup_lat = 0 THEN 'zero_location'
+            WHEN NOT (pickup_lon BETWEEN -74.26 AND -73.69 AND pickup_lat BETWEEN 40.49 AND 40.92) THEN 'outside_city'
+            WHEN dropoff_ts < pickup_ts THEN 'time_order' END AS reason,
+       lower(regexp_replace(payment, '^\\s+|\\s+$', '', 'g')) AS payment_norm
+FROM (SELECT DISTINCT ON (trip_id) * FROM pickups)
+"""

@@ -162,3 +162,21 @@ def raster_time_filter(spark: SparkSession, data_dir: str, start: str = "2024-03
     overlap = (ms <= hi) & (me >= lo)
     return t.filter(overlap).select("granule_id", "tile_id", "day", F.col("day").between(lo, hi).alias("in_range"),
                                     ((ms >= lo) & (me <= hi)).alias("month_inside"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs with a closed form.
+MONTH_OVERLAP_SQL = """
+SELECT granule_id, tile_id, day, day BETWEEN DATE '2024-03-10' AND DATE '2024-05-20' AS in_range,
+       date_trunc('month', day) >= DATE '2024-03-10' AND last_day(day) <= DATE '2024-05-20' AS month_inside
+FROM raster_tiles
+WHERE date_trunc('month', day) <= DATE '2024-05-20' AND last_day(day) >= DATE '2024-03-10'
+"""
+
+LATEST_TILE_RANGES_SQL = """
+WITH v AS (SELECT * FROM raster_tiles WHERE len("values") = resolution * resolution),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY tile_id, day ORDER BY ingested_at DESC, granule_id DESC) = 1),
+s AS (SELECT tile_id, list_filter("values", lambda x: x <> fill) AS ok FROM l)
+SELECT tile_id, CAST(min(list_min(ok)) AS INTEGER) AS min_value, CAST(max(list_max(ok)) AS INTEGER) AS max_value,
+       sum(len(ok))::BIGINT AS cells
+FROM s GROUP BY ROLLUP (tile_id)
+"""
