@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
@@ -52,15 +52,31 @@ def explode_box_cells(df: DataFrame, size: float, xmin: str = "xmin", ymin: str
     )
 
 
-def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymin: str = "ymin",
-                  xmax: str = "xmax", ymax: str = "ymax", keep_outside: bool = False) -> DataFrame:
-    """Cells of each polygon's box with ``_inside``: True when the closed cell lies
-    in the polygon's interior (no edge meets it and its centre is inside).
+# Up to this many polygons, cells are classified in one narrow stage with
+# higher-order functions; beyond it, with scalar exploded rows (more stages,
+# but no per-cell pass over every segment of the polygon).
+SMALL_POLYGON_TABLE = 5000
 
-    Cells that no edge meets and whose centre is outside are dropped (unless
-    ``keep_outside``); the remaining cells carry ``_inside`` False and need the
-    exact test.
-    """
+
+def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymin: str = "ymin",
+                  xmax: str = "xmax", ymax: str = "ymax") -> DataFrame:
+    """Cells of each polygon with ``_inside``: True when the closed cell lies in
+    the polygon's interior, False when an edge meets the cell (the exact test
+    is needed there).  Cells outside the polygon are dropped; interior cells
+    carry no segment list, which keeps the broadcast side small."""
+    from tessera.session import work_dir
+
+    work_dir(df.sparkSession)
+    poly = df.checkpoint(eager=True)
+    if poly.count() <= SMALL_POLYGON_TABLE:
+        return _polygon_cells_narrow(poly, segs, size, xmin, ymin, xmax, ymax)
+    return _polygon_cells_scalar(poly, segs, size)
+
+
+def _polygon_cells_narrow(df: DataFrame, segs: str, size: float, xmin: str, ymin: str, xmax: str,
+                          ymax: str) -> DataFrame:
+    """One stage: explode each polygon's box cells; an edge meeting the cell
+    makes it a boundary cell, otherwise the cell centre decides."""
     c = explode_box_cells(df, size, xmin, ymin, xmax, ymax)
     s = F.lit(float(size))
     bx0, by0 = F.col(CELL_X) * s, F.col(CELL_Y) * s
@@ -68,9 +84,52 @@ def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymi
     touched = F.exists(F.col(segs), lambda e: G.segment_meets_box(e, bx0, by0, bx1, by1))
     centre_in = G.parity_inside(F.col(segs), (bx0 + bx1) / 2, (by0 + by1) / 2)
     c = c.withColumn("_touched", touched).withColumn("_inside", ~F.col("_touched") & centre_in)
-    if not keep_outside:
-        c = c.filter(F.col("_touched") | F.col("_inside"))
-    return c.drop("_touched")
+    c = c.filter(F.col("_touched") | F.col("_inside"))
+    return c.withColumn(segs, F.when(~F.col("_inside"), F.col(segs))).drop("_touched")
+
+
+def _polygon_cells_scalar(df: DataFrame, segs: str, size: float) -> DataFrame:
+    """Scalar, code-generated work on exploded rows:
+
+    * touched cells: every segment is exploded to the cells of its box and
+      kept where the segment meets the closed cell;
+    * interior cells: every segment is exploded to the cell rows whose centre
+      line it crosses; per (polygon, row) the crossings are sorted (a window
+      bounded by the polygon's size) and paired, and the cells whose centres
+      lie between a pair are inside (even-odd rule, holes excluded);
+      touched cells are removed from them.
+
+    """
+    poly = df.withColumn("_pid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    s = F.lit(float(size))
+    seg = poly.select("_pid", F.explode(F.col(segs)).alias("_s"))
+    e = F.col("_s")
+    sx0, sx1 = F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])
+    sy0, sy1 = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
+    t = (
+        seg.withColumn(CELL_X, F.explode(F.sequence(cell_of(sx0, size), cell_of(sx1, size))))
+        .withColumn(CELL_Y, F.explode(F.sequence(cell_of(sy0, size), cell_of(sy1, size))))
+    )
+    bx0, by0 = F.col(CELL_X) * s, F.col(CELL_Y) * s
+    t = t.filter(G.segment_meets_box(e, bx0, by0, bx0 + s, by0 + s)).select("_pid", CELL_X, CELL_Y).distinct()
+    # row crossings of the cell-centre lines y = (j + 0.5) * size
+    j0 = F.ceil(sy0 / s - 0.5).cast("long")
+    j1 = F.floor(sy1 / s - 0.5).cast("long")
+    c = seg.withColumn(CELL_Y, F.explode(F.sequence(j0, F.greatest(j1, j0 - 1))))
+    yc = (F.col(CELL_Y) + 0.5) * s
+    c = c.filter((e["y1"] > yc) != (e["y2"] > yc)).select(
+        "_pid", CELL_Y, (e["x1"] + (yc - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])).alias("_xc"))
+    w = Window.partitionBy("_pid", CELL_Y).orderBy("_xc")
+    c = c.withColumn("_k", F.row_number().over(w)).withColumn("_xn", F.lead("_xc").over(w))
+    c = c.filter((F.col("_k") % 2 == 1) & F.col("_xn").isNotNull())
+    i0 = F.ceil(F.col("_xc") / s - 0.5).cast("long")
+    i1 = F.floor(F.col("_xn") / s - 0.5).cast("long")
+    inside = c.filter(i1 >= i0).select("_pid", CELL_Y, F.explode(F.sequence(i0, i1)).alias(CELL_X))
+    interior = inside.join(t, ["_pid", CELL_X, CELL_Y], "left_anti").withColumn("_inside", F.lit(True))
+    touched = t.withColumn("_inside", F.lit(False))
+    cells = touched.unionByName(interior.select("_pid", CELL_X, CELL_Y, "_inside"))
+    out = cells.join(poly, "_pid").withColumn(segs, F.when(~F.col("_inside"), F.col(segs)))
+    return out.drop("_pid")
 
 
 def owner_cell_filter(ax0: Column, ay0: Column, bx0: Column, by0: Column, size: float) -> Column:
