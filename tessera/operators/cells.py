@@ -52,10 +52,10 @@ def explode_box_cells(df: DataFrame, size: float, xmin: str = "xmin", ymin: str
     )
 
 
-# Up to this many polygons, cells are classified in one narrow stage with
-# higher-order functions; beyond it, with scalar exploded rows (more stages,
-# but no per-cell pass over every segment of the polygon).
-SMALL_POLYGON_TABLE = 5000
+# Up to this many (cell, segment) checks, cells are classified in one narrow
+# stage with higher-order functions; beyond it, with scalar exploded rows
+# (a few more stages, but no per-cell pass over every segment of a polygon).
+NARROW_CLASSIFY_WORK = 1_000_000
 
 
 def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymin: str = "ymin",
@@ -68,7 +68,10 @@ def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymi
 
     work_dir(df.sparkSession)
     poly = df.checkpoint(eager=True)
-    if poly.count() <= SMALL_POLYGON_TABLE:
+    ncells = (F.floor(F.col(xmax) / size) - F.floor(F.col(xmin) / size) + 1) * (
+        F.floor(F.col(ymax) / size) - F.floor(F.col(ymin) / size) + 1)
+    work = poly.agg(F.sum(ncells * F.size(F.col(segs)))).first()[0] or 0
+    if work <= NARROW_CLASSIFY_WORK:
         return _polygon_cells_narrow(poly, segs, size, xmin, ymin, xmax, ymax)
     return _polygon_cells_scalar(poly, segs, size)
 
@@ -132,6 +135,29 @@ def _polygon_cells_scalar(df: DataFrame, segs: str, size: float) -> DataFrame:
     return out.drop("_pid")
 
 
+def row_spans(segments: DataFrame, key: str, seg: str = "s", size: float = 1.0) -> DataFrame:
+    """Interior spans of polygons on the centre lines of grid rows.
+
+    ``segments`` holds one row per boundary segment (``key``, ``seg``).  For
+    every row j the line y = (j + 0.5) * size is cut by the segments that
+    straddle it; sorted crossings, paired in order, bound the stretches inside
+    the polygon (even-odd rule, holes excluded).  Returns (key, row, x0, x1).
+    Each window partition is one polygon row of cells, so its size is bounded
+    by the polygon, not the data."""
+    e = F.col(seg)
+    s = F.lit(float(size))
+    sy0, sy1 = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
+    j0 = F.ceil(sy0 / s - 0.5).cast("long")
+    j1 = F.floor(sy1 / s - 0.5).cast("long")
+    c = segments.filter(j1 >= j0).withColumn("row", F.explode(F.sequence(j0, j1)))
+    yc = (F.col("row") + 0.5) * s
+    c = c.filter((e["y1"] > yc) != (e["y2"] > yc)).select(
+        key, "row", (e["x1"] + (yc - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])).alias("x0"))
+    w = Window.partitionBy(key, "row").orderBy("x0")
+    c = c.withColumn("_k", F.row_number().over(w)).withColumn("x1", F.lead("x0").over(w))
+    return c.filter((F.col("_k") % 2 == 1) & F.col("x1").isNotNull()).drop("_k")
+
+
 def owner_cell_filter(ax0: Column, ay0: Column, bx0: Column, by0: Column, size: float) -> Column:
     """Keep a candidate pair only in the cell holding the lower-left corner of the
     two boxes' overlap, so a pair replicated to many cells is emitted once."""

@@ -106,53 +106,55 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: st
     """Exact k nearest right points for every left point (ties by ``right_key``).
 
     1. Right points are counted per fine grid cell (a map-side combined
-       aggregate; only non-empty cells remain).
-    2. Each left point looks at the 3 x 3 block of cells around its own at
-       level 0, 1, 2, ... (cells 2^level times wider, counts summed from the
-       fine table) and stops at the first level whose block holds at least k
-       right points; the block's farthest corner bounds the k-th distance.
+       aggregate), and the counts are rolled up to cells 2, 4, 8, ... times
+       wider: a small table with one row per non-empty cell and level.
+    2. Every left point is joined with the 3 x 3 block of cells around its own
+       at every level; its level is the first whose block holds at least k
+       right points.  The block's farthest corner bounds the k-th distance.
     3. Per level used, left points are copied to the cells of that level that
        their bounding circle meets (at most 7 x 7), joined with the right
        points of those cells, and every left point keeps its k nearest.
     """
+    work_dir(left.sparkSession)
     L = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull())
-    R = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull())
+    # The right side is read by several steps: its three needed columns are
+    # written once to the work folder instead of being recomputed each time.
+    R = right.filter(F.col(rx).isNotNull() & F.col(ry).isNotNull()).select(right_key, rx, ry).checkpoint()
     if size is None:
         size = _knn_cell_size(R, rx, ry, k)
     rc0 = with_point_cell(R.select(rx, ry), rx, ry, size).groupBy(CELL_X, CELL_Y).agg(F.count(F.lit(1)).alias("_n"))
-    stats = rc0.agg(F.sum("_n"), F.max(CELL_X) - F.min(CELL_X), F.max(CELL_Y) - F.min(CELL_Y)).first()
-    total = stats[0] or 0
+    rc0 = rc0.checkpoint()
+    Lc = L.select(left_key, lx, ly).withColumn("_lcx", cell_of(F.col(lx), size)).withColumn(
+        "_lcy", cell_of(F.col(ly), size)).checkpoint()
+    rs = rc0.agg(F.sum("_n"), F.min(CELL_X), F.max(CELL_X), F.min(CELL_Y), F.max(CELL_Y)).first()
+    ls = Lc.agg(F.min("_lcx"), F.max("_lcx"), F.min("_lcy"), F.max("_lcy")).first()
+    total = rs[0] or 0
     out_schema = (f"{left_key} {left.schema[left_key].dataType.simpleString()}, {rank_col} int, "
                   f"{right_key} {right.schema[right_key].dataType.simpleString()}, {distance_col} double")
-    if total == 0:
+    if total == 0 or ls[0] is None:
         return left.sparkSession.createDataFrame([], out_schema)
     need = min(k, total)
-    work_dir(left.sparkSession)
-    Lc = L.select(left_key, lx, ly).withColumn("_lcx", cell_of(F.col(lx), size)).withColumn("_lcy", cell_of(F.col(ly), size))
-    pending = Lc
-    per_level = []
-    for m in range(62):
-        rcm = checked_broadcast(
-            rc0.groupBy(F.shiftright(CELL_X, m).alias(CELL_X), F.shiftright(CELL_Y, m).alias(CELL_Y)).agg(F.sum("_n").alias("_n"))
-        )
-        cx, cy = F.shiftright("_lcx", m), F.shiftright("_lcy", m)
-        blk = (
-            pending.withColumn(CELL_X, F.explode(F.sequence(cx - 1, cx + 1)))
-            .withColumn(CELL_Y, F.explode(F.sequence(cy - 1, cy + 1)))
-            .join(rcm, [CELL_X, CELL_Y])
-            .groupBy(left_key).agg(F.sum("_n").alias("_got"))
-            .filter(F.col("_got") >= need)
-        )
-        done = pending.join(blk, left_key, "left_semi")
-        done = done.checkpoint()
-        pending = pending.join(blk, left_key, "left_anti").checkpoint()
-        per_level.append((m, done))
-        if pending.isEmpty():
-            break
+    span = max(max(rs[2], ls[1]) - min(rs[1], ls[0]), max(rs[4], ls[3]) - min(rs[3], ls[2]), 1)
+    top = max(1, math.ceil(math.log2(span + 1)) + 1)
+    levels = F.sequence(F.lit(0), F.lit(top))
+    rc_all = rc0.withColumn("_m", F.explode(levels)).groupBy(
+        "_m", F.expr(f"shiftright({CELL_X}, _m)").alias(CELL_X), F.expr(f"shiftright({CELL_Y}, _m)").alias(CELL_Y)).agg(
+        F.sum("_n").alias("_n"))
+    rc_all = checked_broadcast(rc_all)
+    blk = Lc.select(left_key, "_lcx", "_lcy", F.explode(levels).alias("_m"))
+    blk = blk.withColumn(CELL_X, F.explode(F.sequence(F.expr("shiftright(_lcx, _m)") - 1,
+                                                      F.expr("shiftright(_lcx, _m)") + 1)))
+    blk = blk.withColumn(CELL_Y, F.explode(F.sequence(F.expr("shiftright(_lcy, _m)") - 1,
+                                                      F.expr("shiftright(_lcy, _m)") + 1)))
+    got = blk.join(rc_all, ["_m", CELL_X, CELL_Y]).groupBy(left_key, "_m").agg(F.sum("_n").alias("_got"))
+    lvl = got.filter(F.col("_got") >= need).groupBy(left_key).agg(F.min("_m").alias("_m"))
+    resolved = Lc.join(lvl, left_key).checkpoint()
+    used = sorted(r[0] for r in resolved.select("_m").distinct().collect())
     parts = []
-    for m, done in per_level:
+    for m in used:
         side = float(size) * (2 ** m)
         S = F.lit(side)
+        done = resolved.filter(F.col("_m") == m)
         ccx, ccy = F.shiftright("_lcx", m), F.shiftright("_lcy", m)
         bound = F.hypot(
             F.greatest(F.col(lx) - (ccx - 1) * S, (ccx + 2) * S - F.col(lx)),

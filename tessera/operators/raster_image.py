@@ -13,6 +13,7 @@ import math
 import struct
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,12 +134,15 @@ def png_tiles(pixels: DataFrame, tile_size: int = 256, flip_y: bool = True) -> D
     row 0 is drawn at the bottom of the image.
     """
 
+    palette = np.array(BAND_COLOURS, dtype=np.uint8)
+
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        buf = bytearray(tile_size * tile_size * 4)
-        for px, py, band in zip(pdf["px"], pdf["py"], pdf["band"]):
-            row = (tile_size - 1 - int(py)) if flip_y else int(py)
-            o = (row * tile_size + int(px)) * 4
-            buf[o:o + 4] = bytes(BAND_COLOURS[max(0, min(7, int(band)))])
+        img = np.zeros((tile_size, tile_size, 4), dtype=np.uint8)
+        px = pdf["px"].to_numpy(dtype=np.int64)
+        py = pdf["py"].to_numpy(dtype=np.int64)
+        rows = (tile_size - 1 - py) if flip_y else py
+        img[rows, px] = palette[np.clip(pdf["band"].to_numpy(dtype=np.int64), 0, 7)]
+        buf = img.tobytes()
         return pd.DataFrame({
             "level": [int(pdf["level"].iloc[0])], "tile_x": [int(pdf["tile_x"].iloc[0])],
             "tile_y": [int(pdf["tile_y"].iloc[0])], "n_pixels": [len(pdf)],

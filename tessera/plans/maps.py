@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import raster_image as R
+from tessera.operators.cells import row_spans
 from tessera.plans import inputs as I
 from tessera.plans.benchmark import zone_pickup_counts
 from tessera.session import fresh_dir, write_parquet
@@ -104,9 +105,15 @@ def edge_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pixel whose centre lies strictly inside a zone row's pixel-snapped
-    polygon takes the zone's pickup count."""
+    polygon takes the zone's pickup count.
+
+    Snapped vertices are whole pixel numbers, so every pixel row's centre line
+    y = py + 0.5 misses all vertices; the polygon's spans on that line
+    (``row_spans``) give the inside pixels directly, with centres on an edge
+    excluded.  No per-pixel polygon test is run."""
     counts = zone_pickup_counts(spark, data_dir)
-    z = I.zone_rows(spark, data_dir).filter(F.col("geom").isNotNull())
+    z = I.zone_rows(spark, data_dir).filter(F.col("geom").isNotNull()).withColumn(
+        "_row", F.monotonically_increasing_id())
 
     def snap(p):
         return F.struct(
@@ -115,16 +122,15 @@ def zone_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     snapped = F.transform(F.col("geom.parts"), lambda m: F.transform(m, lambda r: F.transform(r, snap)))
-    z = z.select("zone_id", F.struct(F.col("geom.kind").alias("kind"), snapped.alias("parts")).alias("g"))
-    z = z.join(F.broadcast(counts), "zone_id")
-    z = G.with_bbox(z.withColumn("segs", G.segments(F.col("g"))), "g")
-    z = z.withColumn("px", F.explode(F.sequence(F.greatest(F.col("xmin").cast("int"), F.lit(0)),
-                                                 F.least(F.col("xmax").cast("int"), F.lit(WIDTH - 1)))))
-    z = z.withColumn("py", F.explode(F.sequence(F.greatest(F.col("ymin").cast("int"), F.lit(0)),
-                                                 F.least(F.col("ymax").cast("int"), F.lit(HEIGHT - 1)))))
-    inside = G.contains_point_strict(F.col("segs"), F.col("px") + 0.5, F.col("py") + 0.5)
-    return z.filter(inside).select(F.col("px").cast("int"), F.col("py").cast("int"), "zone_id",
-                                   F.col("pickups").alias("value"))
+    z = z.select("_row", "zone_id", F.struct(F.col("geom.kind").alias("kind"), snapped.alias("parts")).alias("g"))
+    segs = z.select("_row", F.explode(G.segments(F.col("g"))).alias("s"))
+    spans = row_spans(segs, "_row")
+    lo = F.greatest(F.floor(F.col("x0") - 0.5) + 1, F.lit(0))
+    hi = F.least(F.ceil(F.col("x1") - 0.5) - 1, F.lit(WIDTH - 1))
+    px = spans.filter((F.col("row") >= 0) & (F.col("row") < HEIGHT) & (hi >= lo)).select(
+        "_row", F.col("row").cast("int").alias("py"), F.explode(F.sequence(lo, hi)).alias("px"))
+    px = px.join(F.broadcast(z.select("_row", "zone_id")), "_row").join(F.broadcast(counts), "zone_id")
+    return px.select(F.col("px").cast("int"), "py", "zone_id", F.col("pickups").alias("value"))
 
 
 def map_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
