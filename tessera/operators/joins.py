@@ -230,7 +230,7 @@ def point_polygon_probe(points: DataFrame, polygons: DataFrame, *, x: str, y: st
                         segs: str = "segs", mode: str = "covers", how: str = "inner", out: str = "match",
                         size: float | None = None) -> DataFrame:
     """Each point with the keys of the polygons it matches, one output row per
-    (point, polygon); with ``how='left'`` a point with no match (or no
+    (point, distinct key); with ``how='left'`` a point with no match (or no
     coordinates) gives exactly one row with a null match.
 
     ``mode``: ``covers`` (boundary counts), ``strict`` (interior only) or
@@ -247,7 +247,7 @@ def point_polygon_probe(points: DataFrame, polygons: DataFrame, *, x: str, y: st
         if mode == "strict":
             return c["inside"] | G.contains_point_strict(c["segs"], px, py)
         return G.on_boundary(c["segs"], px, py)
-    hits = F.transform(F.filter(F.col("cands"), test), lambda c: c["key"])
+    hits = F.array_distinct(F.transform(F.filter(F.col("cands"), test), lambda c: c["key"]))
     j = j.withColumn("_hits", hits).drop("cands", CELL_X, CELL_Y)
     if how == "left":
         return j.withColumn(out, F.explode_outer("_hits")).drop("_hits")

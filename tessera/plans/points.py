@@ -459,3 +459,22 @@ SELECT trip_id,
        lower(regexp_replace(payment, '^\\s+|\\s+$', '', 'g')) AS payment_norm
 FROM (SELECT DISTINCT ON (trip_id) * FROM pickups)
 """
+
+
+def zone_dropoff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs per zone (boundary points count), distinct trips only: the
+    destination side of the zone counts, one broadcast cell probe per trip."""
+    t = _distinct_trips(spark, data_dir).select("trip_id", "dropoff_lon", "dropoff_lat")
+    pairs = point_polygon_probe(t, I.zone_shapes(spark, data_dir), x="dropoff_lon", y="dropoff_lat", key="zone_id",
+                                out="zone_id")
+    return pairs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("dropoffs"))
+
+
+def landmark_category_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups rows covered by landmarks, per landmark category: rows (a row in
+    two landmarks of one category counts once for it) and distinct trips."""
+    lm = I.landmark_shapes(spark, data_dir).select("landmark_id", "category", "segs", "xmin", "ymin", "xmax", "ymax")
+    p = I.pickups(spark, data_dir).select("trip_id", "pickup_lon", "pickup_lat")
+    pairs = point_polygon_probe(p, lm.select("category", "segs", "xmin", "ymin", "xmax", "ymax"), x="pickup_lon",
+                                y="pickup_lat", key="category", out="category")
+    return pairs.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("trip_id").alias("trips"))

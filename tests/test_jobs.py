@@ -216,3 +216,34 @@ def test_knn_set_ops_partition_the_union(spark, sf001):
 ])
 def test_jobs_run_on_odd_rows(spark, odd, job):
     job(spark, odd).count()
+
+
+def test_added_zone_and_category_counts(spark, sf001):
+    d = points.zone_dropoff_counts(spark, sf001).agg(F.sum("dropoffs")).first()[0]
+    trips = points._distinct_trips(spark, sf001).select("trip_id", "dropoff_lon", "dropoff_lat")
+    pairs = benchmark.pickup_zone_pairs(spark, sf001, x="dropoff_lon", y="dropoff_lat", pickups=trips)
+    assert d == pairs.count()
+    cat = {r["category"]: r["rows"] for r in points.landmark_category_pickups(spark, sf001).collect()}
+    lm = inputs.landmark_rows(spark, sf001).select("landmark_id", "category")
+    per = benchmark.landmark_pickup_join(spark, sf001).join(lm, "landmark_id")
+    assert sum(cat.values()) <= per.count() and set(cat) <= {r[0] for r in lm.select("category").distinct().collect()}
+
+
+def test_choropleth_equals_pixel_brute_force(spark, sf0001):
+    rows = maps.zone_choropleth(spark, sf0001).collect()
+    got = {(r["px"], r["py"], r["zone_id"]) for r in rows}
+    z = inputs.zone_rows(spark, sf0001).filter(F.col("geom").isNotNull()).select("zone_id", "geom").collect()
+    counted = {r["zone_id"] for r in benchmark.zone_pickup_counts(spark, sf0001).collect()}
+    want = set()
+    for r in z:
+        if r["zone_id"] not in counted:
+            continue
+        rings = [[(math.floor((p["x"] + 74.25) / 0.55 * 1000), math.floor((p["y"] - 40.5) / 0.4 * 800)) for p in ring]
+                 for m in r["geom"]["parts"] for ring in m]
+        xs = [p[0] for ring in rings for p in ring]
+        ys = [p[1] for ring in rings for p in ring]
+        for px in range(max(0, min(xs)), min(999, max(xs)) + 1):
+            for py in range(max(0, min(ys)), min(799, max(ys)) + 1):
+                if _covers(rings, px + 0.5, py + 0.5, strict=True):
+                    want.add((px, py, r["zone_id"]))
+    assert got == want
