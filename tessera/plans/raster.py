@@ -180,3 +180,33 @@ SELECT tile_id, CAST(min(list_min(ok)) AS INTEGER) AS min_value, CAST(max(list_m
        sum(len(ok))::BIGINT AS cells
 FROM s GROUP BY ROLLUP (tile_id)
 """
+
+LATEST_DELIVERIES_SQL = """
+WITH d AS (SELECT tile_id, day, count(*)::INTEGER AS deliveries FROM raster_tiles GROUP BY ALL),
+l AS (SELECT * FROM raster_tiles WHERE len("values") = resolution * resolution
+      QUALIFY row_number() OVER (PARTITION BY tile_id, day ORDER BY ingested_at DESC, granule_id DESC) = 1)
+SELECT l.tile_id, l.day, l.granule_id, d.deliveries,
+       len(list_filter(l."values", lambda x: x <> l.fill))::INTEGER AS valid_cells
+FROM l JOIN d USING (tile_id, day)
+"""
+
+POINT_SERIES_SQL = """
+WITH l AS (SELECT * FROM raster_tiles WHERE len("values") = resolution * resolution
+           QUALIFY row_number() OVER (PARTITION BY tile_id, day ORDER BY ingested_at DESC, granule_id DESC) = 1),
+c AS (SELECT * FROM (VALUES (15, 15), (0, 29)) t(r, c))
+SELECT tile_id, CAST(c.r AS INTEGER) AS row, CAST(c.c AS INTEGER) AS col, day, "values"[c.r * resolution + c.c + 1] AS value
+FROM l, c
+WHERE c.r < resolution AND c.c < resolution AND "values"[c.r * resolution + c.c + 1] <> fill
+"""
+
+WINDOW_STATS_SQL = """
+WITH l AS (SELECT * FROM raster_tiles WHERE len("values") = resolution * resolution
+           QUALIFY row_number() OVER (PARTITION BY tile_id, day ORDER BY ingested_at DESC, granule_id DESC) = 1),
+c AS (SELECT v * resolution + (i - 1) // resolution AS grow, h * resolution + (i - 1) % resolution AS gcol,
+             "values"[i] AS value, fill
+      FROM l, range(1, 1 + resolution * resolution) t(i)
+      WHERE day BETWEEN DATE '2024-02-01' AND DATE '2024-06-30')
+SELECT CAST(min(value) AS INTEGER) AS min_value, CAST(max(value) AS INTEGER) AS max_value,
+       sum(value)::BIGINT AS sum_value, count(value) AS cells
+FROM c WHERE value <> fill AND grow BETWEEN 125 AND 160 AND gcol BETWEEN 365 AND 410
+"""

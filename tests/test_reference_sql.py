@@ -24,6 +24,10 @@ CASES = [
     (raster.raster_time_filter, raster.MONTH_OVERLAP_SQL),
     (raster.raster_value_range, raster.LATEST_TILE_RANGES_SQL),
     (osm.osm_poi_extract, osm.POI_EXTRACT_SQL),
+    (osm.osm_road_segments, osm.ROAD_SEGMENTS_SQL),
+    (raster.raster_latest_tiles, raster.LATEST_DELIVERIES_SQL),
+    (raster.raster_point_series, raster.POINT_SERIES_SQL),
+    (raster.raster_window_stats, raster.WINDOW_STATS_SQL),
 ]
 
 
