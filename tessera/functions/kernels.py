@@ -56,7 +56,7 @@ def polygon_area_xy(xs: np.ndarray, ys: np.ndarray) -> float:
 
 
 @F.pandas_udf(RING)
-def convex_hull_ring(points: pd.Series) -> pd.Series:
+def _convex_hull_ring(points: pd.Series) -> pd.Series:
     """Closed hull ring of an array of points (null for no points)."""
     out = []
     for pts in points:
@@ -73,6 +73,11 @@ def convex_hull_ring(points: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+# Python UDFs are marked non-deterministic so the optimizer neither copies them
+# into pushed-down filters nor inlines them twice: each runs once per row.
+convex_hull_ring = _convex_hull_ring.asNondeterministic()
+
+
 def douglas_peucker(xs: np.ndarray, ys: np.ndarray, tol: float) -> list[int]:
     """Indices kept by Douglas-Peucker: ends always; the farthest inner vertex
     (first on ties) is kept and both halves recursed when farther than ``tol``.
@@ -123,7 +128,7 @@ def simplify_counts(tol: float):
             out.append(total)
         return pd.Series(out, dtype="Int32")
 
-    return _count
+    return _count.asNondeterministic()
 
 
 def _seg_arrays(segs) -> np.ndarray:
@@ -207,5 +212,8 @@ def intersection_area(a_segs, b_segs) -> float:
 
 
 @F.pandas_udf(T.DoubleType())
-def intersection_area_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _intersection_area(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([intersection_area(x, y) if x is not None and y is not None else None for x, y in zip(a, b)])
+
+
+intersection_area_udf = _intersection_area.asNondeterministic()

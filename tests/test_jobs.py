@@ -247,3 +247,15 @@ def test_choropleth_equals_pixel_brute_force(spark, sf0001):
                 if _covers(rings, px + 0.5, py + 0.5, strict=True):
                     want.add((px, py, r["zone_id"]))
     assert got == want
+
+
+def test_cell_cover_values_are_geohash_cells(spark, sf001):
+    from tessera.functions import curves as C
+    cov = overlay.zone_cell_cover(spark, sf001).checkpoint()
+    box = C.cell_box(F.col("cell"), 30)
+    chk = cov.select("cell", "relation", ((box["xmin"] + box["xmax"]) / 2).alias("cx"),
+                     ((box["ymin"] + box["ymax"]) / 2).alias("cy"))
+    chk = chk.checkpoint().withColumn("h", C.geohash_bits(F.col("cx"), F.col("cy"), 30))
+    assert chk.filter(F.col("h") != F.col("cell")).count() == 0
+    assert {r[0] for r in cov.select("relation").distinct().collect()} <= {"Within", "Contains", "Intersects"}
+    assert cov.groupBy("zone_id", "cell").count().filter("count > 1").count() == 0
