@@ -132,7 +132,7 @@ def table_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     located = F.col("pickup_lon").isNotNull() & F.col("pickup_lat").isNotNull()
     lon = F.when(located, F.col("pickup_lon"))
     lat = F.when(located, F.col("pickup_lat"))
-    return p.withColumn("day", F.to_date("pickup_ts")).rollup("day").agg(
+    return p.withColumn("day", crs.utc_day(F.col("pickup_ts"))).rollup("day").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(located, 1)).alias("located"),
         F.min(lon).alias("xmin"), F.min(lat).alias("ymin"), F.max(lon).alias("xmax"), F.max(lat).alias("ymax"),
     )
@@ -252,7 +252,7 @@ def trip_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _distinct_trips(spark, data_dir).select("trip_id", "pickup_lon", "pickup_lat", "pickup_ts")
     pairs = pickup_zone_pairs(spark, data_dir, pickups=t)
-    c = pairs.groupBy("zone_id", F.hour("pickup_ts").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+    c = pairs.groupBy("zone_id", crs.utc_hour_of_day(F.col("pickup_ts")).alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     w = Window.partitionBy("zone_id").orderBy(F.col("trips").desc(), F.col("hour"))
     return c.withColumn("busiest", F.row_number().over(w) == 1)
 
@@ -418,13 +418,13 @@ WHERE distance <= 0.01
 """
 
 DAILY_EXTENTS_SQL = """
-SELECT CAST(pickup_ts AS DATE) AS day, count(*) AS rows,
+SELECT CAST(timezone('UTC', pickup_ts) AS DATE) AS day, count(*) AS rows,
        count(*) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS located,
        min(pickup_lon) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS xmin,
        min(pickup_lat) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS ymin,
        max(pickup_lon) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS xmax,
        max(pickup_lat) FILTER (WHERE pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL) AS ymax
-FROM pickups GROUP BY ROLLUP (CAST(pickup_ts AS DATE))
+FROM pickups GROUP BY ROLLUP (CAST(timezone('UTC', pickup_ts) AS DATE))
 """
 
 DISTINCT_LOCATIONS_SQL = """

@@ -37,3 +37,17 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     expected = duck_over(data_dir).sql(sql).df()
     assert_same_rows(job(spark, data_dir), expected)
+
+
+def test_day_and_hour_buckets_ignore_the_session_time_zone(spark, sf001):
+    expected = duck_over(sf001).sql(points.DAILY_EXTENTS_SQL).df()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = points.table_extents(spark, sf001).collect()
+        hours = {r["hour"] for r in points.zone_hourly_pickups(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(spark.createDataFrame(got), expected)
+    want = {r[0] for r in duck_over(sf001).sql("select distinct hour(timezone('UTC', pickup_ts)) from pickups").fetchall()}
+    assert hours <= want
