@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
@@ -198,15 +198,6 @@ def _knn_cell_size(R: DataFrame, rx: str, ry: str, k: int) -> float:
     return max(math.sqrt(w * h / cells), 1e-7)
 
 
-def polygon_pairs_exact(pairs: DataFrame, lsegs: str, rsegs: str, *, lpoint: Column, rpoint: Column) -> Column:
-    """Exact "areas share a point" test for two polygons given their segments and
-    one vertex of each: an edge pair meets, or one shape holds a vertex of the other."""
-    edge_hit = F.exists(F.col(lsegs), lambda a: F.exists(F.col(rsegs), lambda b: G.segments_intersect(a, b)))
-    l_in_r = G.covers_point(F.col(rsegs), lpoint["x"], lpoint["y"])
-    r_in_l = G.covers_point(F.col(lsegs), rpoint["x"], rpoint["y"])
-    return edge_hit | l_in_r | r_in_l
-
-
 def polygon_cell_lists(polygons: DataFrame, *, key: str, segs: str = "segs", size: float | None = None,
                        box: tuple[str, str, str, str] = ("xmin", "ymin", "xmax", "ymax"),
                        boundary_only: bool = False) -> tuple[DataFrame, float]:

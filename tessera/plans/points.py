@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions import crs
 from tessera.functions import curves as C
 from tessera.functions import geometry as G
-from tessera.operators.cells import CELL_X, CELL_Y, cell_of, explode_box_cells, with_point_cell
+from tessera.operators.cells import CELL_X, CELL_Y, explode_box_cells, with_point_cell
 from tessera.operators.joins import approx_knn_join, knn_join, point_distance_join, point_polygon_probe
 from tessera.plans import inputs as I
 from tessera.plans.benchmark import pickup_zone_pairs
