@@ -497,3 +497,10 @@ def oriented(g: Column) -> Column:
             ((i == 0) & (a < 0)) | ((i > 0) & (a > 0)), F.reverse(r)).otherwise(r)))
 
     return F.struct(g["kind"].alias("kind"), F.transform(g["parts"], member).alias("parts"))
+
+
+def map_vertices(g: Column, fn) -> Column:
+    """Apply ``fn`` (a function of one ``{x, y}`` struct column returning a new
+    ``{x, y}`` struct) to every vertex of every ring of a geometry."""
+    parts = F.transform(g["parts"], lambda m: F.transform(m, lambda r: F.transform(r, fn)))
+    return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), parts.alias("parts")))

@@ -259,3 +259,29 @@ def test_cell_cover_values_are_geohash_cells(spark, sf001):
     assert chk.filter(F.col("h") != F.col("cell")).count() == 0
     assert {r[0] for r in cov.select("relation").distinct().collect()} <= {"Within", "Contains", "Intersects"}
     assert cov.groupBy("zone_id", "cell").count().filter("count > 1").count() == 0
+
+
+def test_spatiotemporal_layout_counts(spark, sf001):
+    man = layouts.pickup_spatiotemporal_layout(spark, sf001)
+    n = inputs.located_pickups(spark, sf001).filter(inputs.in_box("pickup_lon", "pickup_lat", inputs.FRAME)).count()
+    assert man.agg(F.sum("n")).first()[0] == n
+    assert man.groupBy("day", "cell_id").count().filter("count > 1").count() == 0
+
+
+def test_map_vertices_and_custom_reader(spark, tmp_path):
+    from tessera.functions import geometry as G
+    from tessera.sources.custom import read_custom
+    df = spark.createDataFrame([("POLYGON ((0 0, 2 0, 2 2, 0 0))",)], "wkt string").select(G.parse_wkt(F.col("wkt")).alias("g"))
+    moved = df.select(G.area(G.map_vertices(F.col("g"), lambda p: F.struct((p["x"] * 2).alias("x"), p["y"].alias("y")))).alias("a"))
+    assert moved.first()["a"] == pytest.approx(4.0)
+    f = tmp_path / "lines.txt"
+    f.write_text("1;0.5;0.5\n# made-up comment line\n2;1.5;2.5\n")
+
+    def parse(line):
+        if line.startswith("#"):
+            return []
+        a, b, c = line.split(";")
+        return [(int(a), float(b), float(c))]
+
+    rows = read_custom(spark, str(f), parse, "id long, x double, y double").orderBy("id").collect()
+    assert [(r["id"], r["x"], r["y"]) for r in rows] == [(1, 0.5, 0.5), (2, 1.5, 2.5)]
