@@ -175,3 +175,15 @@ def test_unsupported_crs_raises(spark):
     from tessera.functions.crs import transform_xy
     with pytest.raises(ValueError):
         transform_xy(F.col("x"), F.col("y"), "EPSG:4326", "EPSG:2263")
+
+
+def test_sql_functions(spark):
+    from tessera.functions.sql import drop_sql_functions, register_sql_functions
+    register_sql_functions(spark)
+    r = spark.sql(
+        "SELECT st_x(st_point(1.5, 2.5)) AS x, st_y(st_point(1.5, 2.5)) AS y, "
+        "st_num_points(st_polygon_from_envelope(0, 0, 2, 3)) AS n, st_xmax(st_polygon_from_envelope(0, 0, 2, 3)) AS xm, "
+        "st_in_box(1, 1, 0, 0, 2, 2) AS inb, st_distance_xy(0, 0, 3, 4) AS d, "
+        "st_geohash(-122.3959313, 37.7912976, 5) AS gh").first()
+    assert (r["x"], r["y"], r["n"], r["xm"], r["inb"], r["d"], r["gh"]) == (1.5, 2.5, 5, 2.0, True, 5.0, "9q8yy")
+    drop_sql_functions(spark)
