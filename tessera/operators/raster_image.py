@@ -52,6 +52,12 @@ def disc_kernel(radius: int = 5) -> dict[tuple[int, int], float]:
             if dx * dx + dy * dy <= radius * radius}
 
 
+def gaussian_disc_kernel(radius: int = 5, sigma: float = 8.0) -> dict[tuple[int, int], float]:
+    """Unnormalised Gaussian exp(-(dx^2 + dy^2) / (2 sigma^2)) over offsets in [-r, r)."""
+    return {(dx, dy): math.exp(-(dx * dx + dy * dy) / (2 * sigma * sigma))
+            for dx in range(-radius, radius) for dy in range(-radius, radius)}
+
+
 # Fixed 3 x 3 photo filters: emboss, outline and sharpen.
 EMBOSS = {(-1, -1): -2, (0, -1): -1, (1, -1): 0, (-1, 0): -1, (0, 0): 1, (1, 0): 1, (-1, 1): 0, (0, 1): 1, (1, 1): 2}
 OUTLINE = {(-1, -1): -1, (0, -1): -1, (1, -1): -1, (-1, 0): -1, (0, 0): 8, (1, 0): -1, (-1, 1): -1, (0, 1): -1, (1, 1): -1}

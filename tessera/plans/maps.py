@@ -84,10 +84,14 @@ def pickup_colorize(spark: SparkSession, data_dir: str, lo: float = 1, hi: float
     return p.select("px", "py", R.clamp_scale(F.col("count").cast("double"), lo, hi).alias("level"))
 
 
-def pickup_kernel_density(spark: SparkSession, data_dir: str, radius: int = 5) -> DataFrame:
-    k = R.kernel_table(spark, R.disc_kernel(radius))
-    d = R.convolve(pickup_pixels(spark, data_dir), k, WIDTH, HEIGHT, value="count")
-    return d.select("px", "py", F.col("value").cast("long").alias("value")).filter(F.col("value") > 0)
+def pickup_kernel_density(spark: SparkSession, data_dir: str, radius: int = 5, kernel: str = "flat") -> DataFrame:
+    """Density of pickups: a flat disc (integer sums) or an unnormalised Gaussian
+    (sigma 8) around every point, over offsets [-radius, radius)."""
+    weights = R.disc_kernel(radius) if kernel == "flat" else R.gaussian_disc_kernel(radius)
+    d = R.convolve(pickup_pixels(spark, data_dir), R.kernel_table(spark, weights), WIDTH, HEIGHT, value="count")
+    if kernel == "flat":
+        return d.select("px", "py", F.col("value").cast("long").alias("value")).filter(F.col("value") > 0)
+    return d.filter(F.col("value") > 0)
 
 
 def edge_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
