@@ -26,7 +26,8 @@ def pixel_of(v: Column, origin: float, span: float, n: int) -> Column:
 
 
 def kernel_table(spark, weights: dict[tuple[int, int], float]) -> DataFrame:
-    """A literal kernel as rows ``(dx, dy, w)`` (a handful of rows, broadcast)."""
+    """A literal kernel as rows ``(dx, dy, w)``, broadcast: its size is fixed by
+    the radius, not by the data."""
     rows = [(int(dx), int(dy), float(w)) for (dx, dy), w in sorted(weights.items())]
     return F.broadcast(spark.createDataFrame(rows, "dx int, dy int, w double"))
 

@@ -17,7 +17,7 @@ from tessera.operators import raster_image as R
 from tessera.operators.cells import row_spans
 from tessera.plans import inputs as I
 from tessera.plans.benchmark import zone_pickup_counts
-from tessera.session import fresh_dir, write_parquet
+from tessera.session import checked_broadcast, fresh_dir, write_parquet
 
 # Image over the benchmark window: origin (lon, lat), span (degrees), size (pixels).
 X0, Y0, SPAN_X, SPAN_Y = -74.25, 40.5, 0.55, 0.4
@@ -133,7 +133,7 @@ def zone_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     hi = F.least(F.ceil(F.col("x1") - 0.5) - 1, F.lit(WIDTH - 1))
     px = spans.filter((F.col("row") >= 0) & (F.col("row") < HEIGHT) & (hi >= lo)).select(
         "_row", F.col("row").cast("int").alias("py"), F.explode(F.sequence(lo, hi)).alias("px"))
-    px = px.join(F.broadcast(z.select("_row", "zone_id")), "_row").join(F.broadcast(counts), "zone_id")
+    px = px.join(checked_broadcast(z.select("_row", "zone_id")), "_row").join(checked_broadcast(counts), "zone_id")
     return px.select(F.col("px").cast("int"), "py", "zone_id", F.col("pickups").alias("value"))
 
 
@@ -151,6 +151,7 @@ def heat_pyramid_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pyramid pixels with a band per level: min(7, floor(8 count / level max))."""
     p = pickup_heat_pyramid(spark, data_dir)
     mx = p.groupBy("level").agg(F.max("count").alias("m"))
+    # one row per zoom level: a literal bound
     return p.join(F.broadcast(mx), "level").withColumn(
         "band", F.least(F.lit(7), F.floor(F.lit(8.0) * F.col("count") / F.col("m"))).cast("int"))
 
