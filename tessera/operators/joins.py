@@ -111,9 +111,11 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: st
     2. Every left point is joined with the 3 x 3 block of cells around its own
        at every level; its level is the first whose block holds at least k
        right points.  The block's farthest corner bounds the k-th distance.
-    3. Per level used, left points are copied to the cells of that level that
-       their bounding circle meets (at most 7 x 7), joined with the right
-       points of those cells, and every left point keeps its k nearest.
+    3. The bound is tightened with the cells three levels finer inside that
+       block (at most 24 x 24): sorted by farthest corner, the first cells
+       holding k points bound the k-th distance.  Left points are copied to
+       the fine cells their bounding circle meets, joined with the right points
+       of those cells, and every left point keeps its k nearest.
     """
     work_dir(left.sparkSession)
     L = left.filter(F.col(lx).isNotNull() & F.col(ly).isNotNull())
@@ -152,16 +154,28 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: st
     used = sorted(r[0] for r in resolved.select("_m").distinct().collect())
     parts = []
     for m in used:
-        side = float(size) * (2 ** m)
+        # Tighten the bound: the cells three levels finer inside the level-m block,
+        # sorted by their farthest corner from the left point; the first of them
+        # that together hold k right points bound the k-th distance.
+        r = max(0, m - 3)
+        side = float(size) * (2 ** r)
         S = F.lit(side)
+        f = 2 ** (m - r)
         done = resolved.filter(F.col("_m") == m)
         ccx, ccy = F.shiftright("_lcx", m), F.shiftright("_lcy", m)
-        bound = F.hypot(
-            F.greatest(F.col(lx) - (ccx - 1) * S, (ccx + 2) * S - F.col(lx)),
-            F.greatest(F.col(ly) - (ccy - 1) * S, (ccy + 2) * S - F.col(ly)),
+        sub = (
+            done.withColumn(CELL_X, F.explode(F.sequence((ccx - 1) * f, (ccx + 2) * f - 1)))
+            .withColumn(CELL_Y, F.explode(F.sequence((ccy - 1) * f, (ccy + 2) * f - 1)))
+            .withColumn("_m", F.lit(r))
+            .join(rc_all, ["_m", CELL_X, CELL_Y])
         )
+        far = F.hypot(F.greatest(F.col(lx) - F.col(CELL_X) * S, (F.col(CELL_X) + 1) * S - F.col(lx)),
+                      F.greatest(F.col(ly) - F.col(CELL_Y) * S, (F.col(CELL_Y) + 1) * S - F.col(ly)))
+        wf = Window.partitionBy(left_key).orderBy("_far").rowsBetween(Window.unboundedPreceding, 0)
+        sub = sub.withColumn("_far", far).withColumn("_acc", F.sum("_n").over(wf))
+        bounds = sub.filter(F.col("_acc") >= need).groupBy(left_key).agg(F.min("_far").alias("_bound"))
         cand = (
-            done.withColumn("_bound", bound)
+            done.join(bounds, left_key)
             .withColumn(CELL_X, F.explode(F.sequence(cell_of(F.col(lx) - F.col("_bound"), side),
                                                      cell_of(F.col(lx) + F.col("_bound"), side))))
             .withColumn(CELL_Y, F.explode(F.sequence(cell_of(F.col(ly) - F.col("_bound"), side),
@@ -188,13 +202,18 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, *, left_key: str, lx: st
 
 
 def _knn_cell_size(R: DataFrame, rx: str, ry: str, k: int) -> float:
-    """Cell side giving about 4k right points per cell on average over the extent."""
-    row = R.agg(F.min(rx), F.max(rx), F.min(ry), F.max(ry), F.count(F.lit(1))).first()
-    if row is None or row[4] == 0:
+    """Cell side giving about 4k right points per cell where the points are.
+
+    The area comes from the 5%-95% quantile box of the coordinates, so a few
+    far outliers (which the coarser levels handle) cannot blow the cells up
+    to the size of the whole extent."""
+    row = R.agg(F.percentile_approx(rx, [0.05, 0.95], 1000).alias("qx"),
+                F.percentile_approx(ry, [0.05, 0.95], 1000).alias("qy"), F.count(F.lit(1)).alias("n")).first()
+    if row is None or not row["n"]:
         return 1.0
-    w = max(row[1] - row[0], 1e-9)
-    h = max(row[3] - row[2], 1e-9)
-    cells = max(row[4] / (4.0 * k), 1.0)
+    w = max(row["qx"][1] - row["qx"][0], 1e-9)
+    h = max(row["qy"][1] - row["qy"][0], 1e-9)
+    cells = max(0.9 * row["n"] / (4.0 * k), 1.0)
     return max(math.sqrt(w * h / cells), 1e-7)
 
 
