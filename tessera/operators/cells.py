@@ -59,7 +59,7 @@ NARROW_CLASSIFY_WORK = 1_000_000
 
 
 def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymin: str = "ymin",
-                  xmax: str = "xmax", ymax: str = "ymax") -> DataFrame:
+                  xmax: str = "xmax", ymax: str = "ymax", materialized: bool = False) -> DataFrame:
     """Cells of each polygon with ``_inside``: True when the closed cell lies in
     the polygon's interior, False when an edge meets the cell (the exact test
     is needed there).  Cells outside the polygon are dropped; interior cells
@@ -67,7 +67,7 @@ def polygon_cells(df: DataFrame, segs: str, size: float, xmin: str = "xmin", ymi
     from tessera.session import work_dir
 
     work_dir(df.sparkSession)
-    poly = df.checkpoint(eager=True)
+    poly = df if materialized else df.checkpoint(eager=True)
     ncells = (F.floor(F.col(xmax) / size) - F.floor(F.col(xmin) / size) + 1) * (
         F.floor(F.col(ymax) / size) - F.floor(F.col(ymin) / size) + 1)
     work = poly.agg(F.sum(ncells * F.size(F.col(segs)))).first()[0] or 0

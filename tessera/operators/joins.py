@@ -42,9 +42,11 @@ def point_polygon_join(points: DataFrame, polygons: DataFrame, *, x: str, y: str
     each polygon as interior (no exact test) at the price of more cell rows,
     which pays off when points far outnumber polygons.
     """
+    work_dir(polygons.sparkSession)
+    polygons = polygons.checkpoint(eager=True)
     if size is None:
         size = choose_cell_size(polygons, *box, per_side=per_side)
-    cells = polygon_cells(polygons, segs, size, *box).drop(*box)
+    cells = polygon_cells(polygons, segs, size, *box, materialized=True).drop(*box)
     cells = checked_broadcast(cells)
     pts = with_point_cell(points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()), x, y, size)
     j = pts.join(cells, [CELL_X, CELL_Y])
@@ -224,9 +226,11 @@ def polygon_cell_lists(polygons: DataFrame, *, key: str, segs: str = "segs", siz
     ``cands`` = array of ``{key, inside, segs}``.  A point then probes exactly one
     row, which makes left joins (one null row per unmatched point) and
     per-point de-duplication free of any row identifier or shuffle."""
+    work_dir(polygons.sparkSession)
+    polygons = polygons.checkpoint(eager=True)
     if size is None:
         size = choose_cell_size(polygons, *box)
-    cells = polygon_cells(polygons, segs, size, *box)
+    cells = polygon_cells(polygons, segs, size, *box, materialized=True)
     if boundary_only:
         cells = cells.filter(~F.col("_inside"))
     lists = cells.groupBy(CELL_X, CELL_Y).agg(
