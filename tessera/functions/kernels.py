@@ -110,23 +110,11 @@ def douglas_peucker(xs: np.ndarray, ys: np.ndarray, tol: float) -> list[int]:
 
 
 def simplify_counts(tol: float):
-    """Vectorised UDF: vertex count of each line part after Douglas-Peucker, summed."""
+    """Vectorised UDF: vertex count of one line, given as x and y arrays, after Douglas-Peucker."""
 
     @F.pandas_udf(T.IntegerType())
-    def _count(parts: pd.Series) -> pd.Series:
-        out = []
-        for ps in parts:
-            if ps is None:
-                out.append(None)
-                continue
-            total = 0
-            for member in ps:
-                for ring in member:
-                    xs = np.array([p["x"] for p in ring], dtype=float)
-                    ys = np.array([p["y"] for p in ring], dtype=float)
-                    total += len(douglas_peucker(xs, ys, tol))
-            out.append(total)
-        return pd.Series(out, dtype="Int32")
+    def _count(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series([len(douglas_peucker(np.asarray(x, float), np.asarray(y, float), tol)) for x, y in zip(xs, ys)], dtype="int32")
 
     return _count.asNondeterministic()
 

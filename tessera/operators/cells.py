@@ -20,6 +20,12 @@ from tessera.functions import geometry as G
 CELL_X, CELL_Y = "_cx", "_cy"
 
 
+def grid_range(low, high, cells: int):
+    """Grid indices from ``low`` to ``high`` on an axis of ``cells`` cells; both ends are moved into the grid."""
+    inside = lambda v: F.least(F.greatest(F.floor(v), F.lit(0)), F.lit(cells - 1)).cast("int")
+    return F.sequence(inside(low), inside(high))
+
+
 def cell_of(v: Column, size: float) -> Column:
     """Index of the half-open grid interval holding ``v``."""
     return F.floor(v / F.lit(float(size))).cast("long")

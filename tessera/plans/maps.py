@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import raster_image as R
-from tessera.operators.cells import row_spans
+from tessera.operators.cells import grid_range, row_spans
 from tessera.plans import inputs as I
 from tessera.plans.benchmark import zone_pickup_counts
 from tessera.session import checked_broadcast, fresh_dir, write_parquet
@@ -193,13 +193,10 @@ def svg_tiles(spark: SparkSession, data_dir: str, tiles_per_side: int = 4, out:
 
     z = shapes(I.zone_rows(spark, data_dir).filter(F.col("geom").isNotNull()).withColumn("id", F.col("zone_id")), "zone")
     e = shapes(I.edge_shapes(spark, data_dir).withColumn("id", F.col("edge_id")), "street")
-    s = z.unionByName(e)
-    s = s.withColumn("tile_x", F.explode(F.sequence(
-        F.greatest(F.floor((F.col("xmin") - X0) / tw), F.lit(0)).cast("int"),
-        F.least(F.floor((F.col("xmax") - X0) / tw), F.lit(tiles_per_side - 1)).cast("int"))))
-    s = s.withColumn("tile_y", F.explode(F.sequence(
-        F.greatest(F.floor((F.col("ymin") - Y0) / th), F.lit(0)).cast("int"),
-        F.least(F.floor((F.col("ymax") - Y0) / th), F.lit(tiles_per_side - 1)).cast("int"))))
+    s = z.unionByName(e).filter((F.col("xmax") >= X0) & (F.col("xmin") <= X0 + SPAN_X)
+                                & (F.col("ymax") >= Y0) & (F.col("ymin") <= Y0 + SPAN_Y))
+    s = s.withColumn("tile_x", F.explode(grid_range((F.col("xmin") - X0) / tw, (F.col("xmax") - X0) / tw, tiles_per_side)))
+    s = s.withColumn("tile_y", F.explode(grid_range((F.col("ymin") - Y0) / th, (F.col("ymax") - Y0) / th, tiles_per_side)))
 
     def pt(p):
         sx = (p["x"] - (F.lit(X0) + F.col("tile_x") * tw)) / tw * size

@@ -243,7 +243,8 @@ def edge_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.0005)
     (tolerance squared) are dropped first."""
     e = I.edge_shapes(spark, data_dir)
     e = e.filter((F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin")) > tolerance * tolerance)
-    return e.select(
-        "edge_id", G.n_vertices(F.col("geom")).cast("int").alias("n_before"),
-        simplify_counts(tolerance)(F.col("geom.parts")).alias("n_after"),
-    )
+    lines = e.select("edge_id", G.n_vertices(F.col("geom")).cast("int").alias("n_before"),
+                     F.explode(G.rings_of(F.col("geom"))).alias("line"))
+    kept = simplify_counts(tolerance)(F.col("line.x"), F.col("line.y"))
+    return lines.select("edge_id", "n_before", kept.alias("kept")).groupBy("edge_id", "n_before").agg(
+        F.sum("kept").cast("int").alias("n_after"))

@@ -17,11 +17,10 @@ from tessera.functions import geometry as G
 
 
 def read_delimited_points(spark: SparkSession, path: str, delimiter: str, x_offset: int, y_offset: int) -> DataFrame:
-    """Rows ``(x, y, attrs)`` from delimited lines; empty coordinate fields give null."""
+    """Rows ``(x, y, attrs)`` from delimited lines; empty and missing coordinate fields give null."""
     if len(delimiter) != 1:
         raise ValueError("delimiter must be one character")
     fields = F.split(F.col("value"), re.escape(delimiter), -1)
-    n = F.size(fields)
 
     def num(i: int):
         v = F.try_element_at(fields, F.lit(i + 1))
@@ -30,9 +29,7 @@ def read_delimited_points(spark: SparkSession, path: str, delimiter: str, x_offs
     others = F.filter(F.transform(fields, lambda f, i: F.struct(f.alias("f"), i.alias("i"))),
                       lambda s: (s["i"] != x_offset) & (s["i"] != y_offset))
     attrs = F.array_join(F.transform(others, lambda s: s["f"]), "\t")
-    lines = spark.read.text(path)
-    return lines.filter(n > F.lit(max(x_offset, y_offset))).select(num(x_offset).alias("x"), num(y_offset).alias("y"),
-                                                                   attrs.alias("attrs"))
+    return spark.read.text(path).select(num(x_offset).alias("x"), num(y_offset).alias("y"), attrs.alias("attrs"))
 
 
 def read_delimited_shapes(spark: SparkSession, path: str, delimiter: str, offset: int, kind: str = "POINT") -> DataFrame:
@@ -40,7 +37,7 @@ def read_delimited_shapes(spark: SparkSession, path: str, delimiter: str, offset
     (x1, y1, x2, y2) or a line / polygon ring from all remaining pairs; other
     fields kept as ``attrs``."""
     fields = F.split(F.col("value"), re.escape(delimiter), -1)
-    coords = F.slice(fields, offset + 1, 1_000_000)
+    coords = F.slice(fields, offset + 1, F.size(fields))
     nums = F.transform(coords, lambda c: c.try_cast("double"))
     pts = F.transform(F.sequence(F.lit(0), (F.size(nums) / 2).cast("int") - 1),
                       lambda i: F.struct(F.element_at(nums, 2 * i + 1).alias("x"), F.element_at(nums, 2 * i + 2).alias("y")))
