@@ -4,7 +4,7 @@ A long document fills whole windows by itself. What remains of each document is
 packed in groups by Karmarkar-Karp differencing: partial partitions are merged
 so that their imbalances oppose each other, which gives windows of nearly equal
 length. When a window overflows, the number of windows rises; when that would
-leave too much padding, the largest remainders are cut and packed again.
+leave too much padding, remainders are cut into shorter pieces and packed again.
 
 Packing happens where the texts are read, so neither texts nor ids are shuffled.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
 def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of the items and their windows: item, start in the item, length, window; no window exceeds ``capacity``."""
     best = -(-int(sizes.sum()) // capacity)
-    longest = capacity
+    longest = -(-capacity // 4)  # pieces of up to a quarter window nearly always fit without padding
     while True:
         parts = -(-sizes // longest)
         item = np.repeat(np.arange(len(sizes)), parts)
@@ -106,6 +107,21 @@ class Encoder:
         self.codes, self.new = Codes(), []
         self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1], np.int64)
 
+    def _new_ids(self) -> list[list[int]]:
+        """Ids of the new words. Many words go in one text, parted by a digit; words with that digit go alone."""
+        ids = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        mark, found = ids(["0"])[0], {}
+        joined = [w for w in self.new if "0" not in w] if len(mark) == 1 else []
+        groups = [joined[k:k + 256] for k in range(0, len(joined), 256)]
+        for group, flat in zip(groups, ids([" 0 ".join(g) for g in groups]), strict=True):
+            flat.append(mark[0])
+            ends = [k for k, i in enumerate(flat) if i == mark[0]]
+            if len(ends) == len(group):
+                found.update(zip(group, (flat[a + 1:b] for a, b in zip([-1, *ends], ends, strict=False)), strict=True))
+        alone = [w for w in self.new if w not in found]
+        found.update(zip(alone, ids(alone), strict=True))
+        return [found[w] for w in self.new]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the end id last."""
         if len(self.codes) > MOST_CACHED:
@@ -117,7 +133,7 @@ class Encoder:
             codes.append(0)
             counts.append(len(words) + 1)
         if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
+            found = self._new_ids()
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
@@ -130,6 +146,12 @@ class Encoder:
         return np.split(ids, (before[last] + 1)[:-1]) if texts else []
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return Encoder(tokenizer_json, end_id)
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Training windows of at most ``capacity`` token ids from ``doc_id`` and ``text``.
 
@@ -142,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     ship_package(docs.sparkSession)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json, end_id)
+        encoder = _encoder(tokenizer_json, end_id)
         window = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int | None, int, np.ndarray, int]] = []
 
