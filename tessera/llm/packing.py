@@ -129,8 +129,7 @@ class Encoder:
         codes, counts = [], []
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            codes += map(self.codes.__getitem__, words)
-            codes.append(0)
+            codes += [np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words)), [0]]
             counts.append(len(words) + 1)
         if self.new:
             found = self._new_ids()
@@ -138,7 +137,7 @@ class Encoder:
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.new.clear()
-        codes = np.array(codes, np.int64)
+        codes = np.concatenate([np.zeros(0, np.int64), *codes])
         begins, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         before = np.cumsum(lengths) - lengths
         ids = self.ids[np.repeat(begins - before, lengths) + np.arange(lengths.sum())]
@@ -167,6 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
         encoder = _encoder(tokenizer_json, end_id)
         window = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int | None, int, np.ndarray, int]] = []
+        ready: list[tuple] = []
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in (c.split()[0] for c in SCHEMA.split(", "))])
@@ -187,18 +187,23 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     whole = len(ids) // capacity * capacity
                     if whole:
-                        yield rows([(doc_id, a, capacity, ids[a:a + capacity].tobytes(), len(ids), window + a // capacity, 0)
-                                    for a in range(0, whole, capacity)])
+                        ready += [(doc_id, a, capacity, ids[a:a + capacity].tobytes(), len(ids), window + a // capacity, 0)
+                                  for a in range(0, whole, capacity)]
                         window += whole // capacity
                     if whole < len(ids):
                         waiting.append((doc_id, whole, ids[whole:].copy(), len(ids)))
                     if len(waiting) == GROUP:
                         pieces = list(packed())
-                        yield rows(pieces)
+                        ready += pieces
                         window = max(p[5] for p in pieces) + 1
                         waiting.clear()
+                    if len(ready) >= GROUP:
+                        yield rows(ready)
+                        ready.clear()
         if waiting:
-            yield rows(list(packed()))
+            ready += packed()
+        if ready:
+            yield rows(ready)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(kernel, SCHEMA)
 
