@@ -114,7 +114,8 @@ def fit_languages(labelled: DataFrame) -> ContextTrees | None:
     """Context trees from ``text`` and ``lang``, at most about ``TRAIN_TEXTS`` texts per language; None without any."""
     known = labelled.where("lang is not null and text is not null and text != ''").select("lang", "text")
     share = known.groupBy("lang").count().select("lang", (F.lit(TRAIN_TEXTS) / F.col("count")).alias("share"))
-    chosen = known.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # One row per language; the trees hold all languages on the driver as well.
+    chosen = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     table = count_sequences(chosen).toPandas()
     return ContextTrees(table.lang.to_numpy(str), table.sequence.to_numpy(), table.n.to_numpy()) if len(table) else None
 
