@@ -2,8 +2,9 @@
 
 Every permutation of the shingle hashes gives two signature values, its minimum
 and its maximum, so half as many permutations are evaluated. Bands of equal
-values put similar documents in common buckets; each candidate pair is then
-checked on the full shingle sets, so bands decide only what is compared.
+values put similar documents in common buckets. A byte of every value rules out
+pairs that are far too different; the others are checked on the full shingle
+sets, so signatures decide only what is compared.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tessera.llm.components import connected_components
 from tessera.llm.words import hashed_words, mix, shingle_sets
@@ -21,6 +23,7 @@ from tessera.session import checked_broadcast, ship_package, work_dir
 
 PERMUTATIONS = 64
 BAND_VALUES = 4  # 32 bands of 4 values: a pair at similarity 0.8 shares none with probability 5e-8
+LEADERS = 8  # growth of the number of leaders from step to step
 BLOCK = 2048  # shingles per step of the signature kernel
 
 _RANDOM = np.random.default_rng(11)
@@ -39,12 +42,25 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
+def _least_equal(percent: int) -> int:
+    """Equal signature values, out of all, that a pair at this similarity has but for six standard deviations."""
+    values, share = 2 * PERMUTATIONS, percent / 100
+    return int(values * share - 6 * (values * share * (1 - share)) ** 0.5)
+
+
+@F.arrow_udf(IntegerType())
+def _equal_values(x: pa.Array, y: pa.Array) -> pa.Array:
+    """How many bytes of two sketches are equal."""
+    x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS) for side in (x, y))
+    return pa.array((x == y).sum(axis=1, dtype=np.int32))
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    values = mix(signature(shingles)).reshape(-1, BAND_VALUES)
+def _bands(values: np.ndarray) -> np.ndarray:
+    values = values.reshape(-1, BAND_VALUES)
     weights = np.arange(1, 2 * BAND_VALUES, 2, dtype=np.uint64)
     return mix((values * weights).sum(axis=1, dtype=np.uint64) + np.arange(len(values), dtype=np.uint64)).view(np.int64)
 
@@ -55,19 +71,22 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, set size ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones) and ``bands``."""
+    """Per row of ``docs``: doc_id, set size ``n_shingles``, ``set_id`` (equal for equal sets), ``sketch`` (a byte of
+    every signature value) and ``bands``; the last three are null for empty sets."""
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(*hashed_words(batch.column(1)), words)
+            values = [mix(signature(s)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                _lists([_bands(s) if len(s) else np.zeros(0, np.int64) for s in sets]),
-            ], ["doc_id", "n_shingles", "set_id", "bands"])
+                pa.array([None if v is None else v.astype(np.uint8).tobytes() for v in values], pa.binary()),
+                pa.array([None if v is None else _bands(v) for v in values], pa.list_(pa.int64())),
+            ], ["doc_id", "n_shingles", "set_id", "sketch", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        kernel, "doc_id long, n_shingles long, set_id long, bands array<long>")
+        kernel, "doc_id long, n_shingles long, set_id long, sketch binary, bands array<long>")
 
 
 def shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -81,8 +100,16 @@ def shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(kernel, "set_id long, shingles array<long>")
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures do not rule out a similarity of ``percent``."""
+    left, right = (sketches.select(F.col("set_id").alias(side), F.col("sketch").alias(f"of_{side}")) for side in "ab")
+    return pairs.join(right, "b").join(left, "a").where(_equal_values("of_a", "of_b") >= _least_equal(percent)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have 100 * intersection >= percent * union."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(checked_broadcast(named), "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
     shared = pairs.join(right, "b").join(left, "a").select(
@@ -99,7 +126,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     nothing and kept; repeated rows share a component; no rows give no rows.
 
     Documents with equal sets count as one node. In every bucket one leader is
-    compared with the others, then two more leaders, then four, and so on,
+    compared with the others, then eight more leaders, then 64, and so on,
     skipping pairs that are already connected, until each bucket is in one
     component or every pair in it was compared. A group of many copies thus
     costs about one comparison per copy, and no pair is left out.
@@ -110,17 +137,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     signed = signatures(docs, words).checkpoint()
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    first = signed.where("set_id is not null").join(nodes, [signed.set_id == nodes.set_id, signed.doc_id == nodes.first_id], "left_semi")
-    entries = first.select(F.explode("bands").alias("bucket"), "set_id", F.col("n_shingles").alias("n")).distinct()
+    distinct_sets = signed.where("set_id is not null").dropDuplicates(["set_id"])
+    entries = distinct_sets.select(F.explode("bands").alias("bucket"), "set_id", F.col("n_shingles").alias("n"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = entries.join(shared, "bucket").checkpoint()
 
-    wanted = entries.select("set_id").distinct()
+    wanted = checked_broadcast(entries.select("set_id").distinct())
+    sketches = signed.select("set_id", "sketch").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
     ids = nodes.join(wanted, "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
     sets = (shingles(docs.join(checked_broadcast(ids), "doc_id", "left_semi"), words)
             .dropDuplicates(["set_id"]).join(wanted, "set_id", "left_semi").checkpoint())
 
-    links = spark.createDataFrame([], "a long, b long")
+    compared = spark.createDataFrame([], "a long, b long")
     roots = wanted.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
     step = 0
     while True:
@@ -129,19 +157,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         members = members.join(open_buckets.select("bucket"), "bucket", "left_semi").checkpoint()
         if members.isEmpty():
             break
-        leaders = members.groupBy("bucket", F.expr(f"pmod(xxhash64(set_id, {step}), {1 << step})").alias("part")).agg(
+        leaders = members.groupBy("bucket", F.expr(f"pmod(xxhash64(set_id, {step}), {LEADERS ** step})").alias("part")).agg(
             F.min(F.struct("set_id", "n", "root")).alias("leader")).select("bucket", "leader.*")
         other = leaders.select("bucket", F.col("set_id").alias("leader"), F.col("n").alias("m"), F.col("root").alias("leader_root"))
         pairs = (members.join(other, "bucket")
                  .where("root != leader_root")
                  .where(F.expr(f"100L * least(n, m) >= {percent}L * greatest(n, m)"))
-                 .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
-        fresh = _similar(pairs, sets, percent).checkpoint()
+                 .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+                 .join(compared, ["a", "b"], "left_anti").checkpoint())
+        compared = compared.union(pairs)
+        fresh = _similar(_plausible(pairs, sketches, percent).checkpoint(), sets, percent).checkpoint()
         if not fresh.isEmpty():
-            links = links.union(fresh)
-            found = connected_components(links)
-            roots = wanted.join(found, wanted.set_id == found.node, "left").select(
-                F.col("set_id").alias("node"), F.coalesce("root", "set_id").alias("root")).checkpoint()
+            links = fresh
+            for side in "ab":  # links between the components so far
+                links = links.join(roots.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", f"root_{side}")
+            found = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+            roots = roots.join(found.toDF("root", "lower"), "root", "left").select(
+                "node", F.coalesce("lower", "root").alias("root")).checkpoint()
         entries = members.join(leaders, ["bucket", "set_id"], "left_anti").select("bucket", "set_id", "n")
         step += 1
 
