@@ -24,11 +24,18 @@ class Rule(NamedTuple):
     least: int  # a shorter value is no secret
 
 
+KEY_LINE = r"%s [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+BREAK = r"""(?:\\[nrt]|[\x20\t\r\n"'>#*,|+])*+"""  # between the lines of a key, also where it stands in quoted code
+# A private key runs to its END line. Without one it ends with its base64 lines; the last of them may be short.
+PRIVATE_KEY = (
+    "-----" + KEY_LINE % "BEGIN" + r"(?:(?:[^-]++|-{1,4}+(?!-))*+-{5,}+" + KEY_LINE % "END"
+    + rf"|(?:{BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Charset):[^\r\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
+    + rf"""(?:{BREAK}[A-Za-z0-9+/=]++(?:(?<==)|(?![^\r\n\\"'])))?)""")
 RULES = {
     "assign": Rule(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": Rule(r"AKIA[A-Z0-9]+", 0, 18),
     "hex": Rule(r"[0-9a-f]{16,}", 0, 16),
-    "private_key": Rule(r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "private_key": Rule(PRIVATE_KEY, 0, 1),
     "code_host": Rule(r"gh[opsu]_[A-Za-z0-9]{36,}", 0, 40),
     "chat_host": Rule(r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     "signed_token": Rule(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 30),
@@ -159,7 +166,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
         return F.when(_runs(kind, "text"), F.array_join(F.transform(_matches(kind, "text"), part), "")).otherwise(F.col("text"))
 
-    for kind in RULES:
+    for kind in sorted(RULES, key=lambda kind: kind != "private_key"):  # keys first, as a mask inside one would hide its rest
         rows = rows.select("row", masked(kind).alias("text"), "rules")
     changed = {"text": F.when(F.col("row.text").isNotNull(), F.col("text"))}
     if "n_chars" in docs.columns:
