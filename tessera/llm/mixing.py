@@ -21,6 +21,7 @@ from tessera.session import ship_package, work_dir
 BUCKETS = 1 << 18  # word features
 MOST_LABELLED = 8192  # labelled documents that the classifier is fitted on, taken by hash of doc_id
 TELLING = 5.0  # standard errors by which a word's share in some domain must stand out to become a feature
+SURE = 0.9  # probability from which a document counts as surely of the first domain, which is never thinned out
 TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
 
 
@@ -93,11 +94,11 @@ def domain_posteriors(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(kernel, "doc_id long, n_words long, posterior array<double>")
 
 
-def _rate(steps: list[np.ndarray]) -> Column:
-    """The rate after all gradient steps: each lowers it by the step's price of the document's domains, never below 0."""
+def _rate(steps: list[np.ndarray], least: Column) -> Column:
+    """The rate after all gradient steps: each lowers it by the step's price of the document's domains, never below ``least``."""
     taken = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
     price = lambda step: sum((F.col("posterior")[k] * step[k] for k in range(1, len(steps[0]))), F.col("posterior")[0] * step[0])
-    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(rate - price(step), F.lit(0.0)))
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(rate - price(step), least))
 
 
 def fit_rates(scored: DataFrame, targets: list[float], total: float | None = None, most_steps: int = 30) -> DataFrame:
@@ -107,7 +108,8 @@ def fit_rates(scored: DataFrame, targets: list[float], total: float | None = Non
     (shares of ``total`` words), measured in the metric in which the totals react
     alike to every price; a full projected-gradient step is then safe and few
     are needed. By default ``total`` is what the first domain's expected words
-    allow without repeating them. All rates stay 1 if there are no words.
+    allow without repeating them, and documents that surely belong to that domain
+    get a rate of at least 1. All rates stay 1 if there are no words.
     """
     size = len(targets)
     p, words = [F.col("posterior")[k] for k in range(size)], F.col("n_words")
@@ -119,13 +121,14 @@ def fit_rates(scored: DataFrame, targets: list[float], total: float | None = Non
     react = np.array([[first[f"h{i}_{j}"] for j in range(size)] for i in range(size)])
     wanted = np.array(targets) / sum(targets) * (total or now[0] / targets[0] * sum(targets))
     inverse = np.linalg.pinv(react, rcond=1e-6, hermitian=True)
+    least = F.lit(0.0) if total else F.when(p[0] >= SURE, 1.0).otherwise(0.0)
     steps: list[np.ndarray] = []
     for _ in range(most_steps):
         if np.abs(now - wanted).sum() <= 1e-4 * wanted.sum():
             break
         steps.append(inverse @ (now - wanted))
-        now = np.array(scored.agg(*[F.sum(words * _rate(steps) * p[k]) for k in range(size)]).first())
-    return scored.withColumn("rate", _rate(steps) if steps else F.lit(1.0))
+        now = np.array(scored.agg(*[F.sum(words * _rate(steps, least) * p[k]) for k in range(size)]).first())
+    return scored.withColumn("rate", _rate(steps, least) if steps else F.lit(1.0))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -135,7 +138,11 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, posterior (by the order of ``targets``), rate and copies (the rate, rounded).
+    """Per row of ``docs``: doc_id, n_words, posterior (by the order of ``targets``), rate and copies.
+
+    Copies are the rate rounded up or down, up as often as its fraction says, so
+    that the copies of many documents add up to their rates. A hash of doc_id
+    decides, and the same document always gets the same number.
 
     Takes ``doc_id`` and ``text``. Null and empty texts hold no words, so they
     get a rate from the intercept alone and weigh nothing; repeated rows count
@@ -145,7 +152,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     work_dir(docs.sparkSession)
     weights = fit_domains(docs, labelled, list(targets))
     scored = domain_posteriors(docs, weights).checkpoint()
-    return fit_rates(scored, list(targets.values())).withColumn("copies", F.floor(F.col("rate") + 0.5))
+    drawn = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 32)) / float(1 << 32)  # uniform from 0 to 1
+    return fit_rates(scored, list(targets.values())).withColumn("copies", F.floor(F.col("rate") + drawn))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
