@@ -7,6 +7,7 @@ so later steps (shingles, word features) work on integer arrays only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -100,3 +101,13 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, size: int) -> list[np.nda
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def row_groups(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive groups with about ``size`` bytes of text; a longer text stands alone."""
+    _, offsets = text_bytes(column)
+    at = 0
+    while at < len(column):
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield at, min(stop, len(column)) - at
+        at = stop
