@@ -25,7 +25,8 @@ from tessera.session import ship_package
 
 GROUP = 1024  # documents whose remainders are packed together
 SPARE = 0.01  # share of extra windows allowed before remainders are cut
-MOST_CACHED = 1_000_000  # words whose ids a task remembers
+MOST_CACHED = 500_000  # words whose ids a worker remembers, about 100 MB
+OFTEN = 3  # uses from which a word stays remembered after a task
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -85,17 +86,23 @@ def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.n
 class Encoder:
     """Token ids of texts, remembered by word.
 
-    The tokenizer never joins characters across a space or line feed, so a text's
-    ids are those of its words in order.
+    If the tokenizer never joins characters across a space or line feed, a text's
+    ids are those of its words in order. With any other tokenizer, whole texts are encoded.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
-        self.reset()
+        words = "", "One", "word,", "two's", "", "12", "é", "x."
+        self.by_word = all(self._ids([mark.join(words)])[0] == sum(self._ids(list(words)), []) for mark in " \n")
+        self._remember([], np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
-    def reset(self) -> None:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        few = (texts[k:k + 64] for k in range(0, len(texts), 64))  # the library's results are many times larger than their ids
+        return [e.ids for part in few for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         encoder = self
 
         class Codes(dict):
@@ -104,28 +111,40 @@ class Encoder:
                 self[word] = len(self) + 1  # 0 stands for the end of a document
                 return self[word]
 
-        self.codes, self.new = Codes(), []
-        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1], np.int64)
+        self.codes, self.new = Codes(zip(words, range(1, len(words) + 1), strict=True)), []
+        self.ids, self.ends = np.append(np.uint32(self.end_id), ids), np.cumsum([0, 1, *lengths])
+        self.uses = np.zeros(len(words) + 1, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep only words that were used often; most words of a table are used once."""
+        words = [(w, code) for w, code in self.codes.items() if self.uses[code] >= OFTEN]
+        codes = np.array([code for _, code in words], np.int64)
+        lengths = self.ends[codes + 1] - self.ends[codes]
+        self._remember([w for w, _ in words], self._gather(codes, lengths), lengths)
+
+    def _gather(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self.ids[np.repeat(self.ends[codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
 
     def _new_ids(self) -> list[list[int]]:
         """Ids of the new words. Many words go in one text, parted by a digit; words with that digit go alone."""
-        ids = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        mark, found = ids(["0"])[0], {}
+        mark, found = self._ids(["0"])[0], {}
         joined = [w for w in self.new if "0" not in w] if len(mark) == 1 else []
         groups = [joined[k:k + 256] for k in range(0, len(joined), 256)]
-        for group, flat in zip(groups, ids([" 0 ".join(g) for g in groups]), strict=True):
+        for group, flat in zip(groups, self._ids([" 0 ".join(g) for g in groups]), strict=True):
             flat.append(mark[0])
             ends = [k for k, i in enumerate(flat) if i == mark[0]]
             if len(ends) == len(group):
                 found.update(zip(group, (flat[a + 1:b] for a, b in zip([-1, *ends], ends, strict=False)), strict=True))
         alone = [w for w in self.new if w not in found]
-        found.update(zip(alone, ids(alone), strict=True))
+        found.update(zip(alone, self._ids(alone), strict=True))
         return [found[w] for w in self.new]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the end id last."""
+        if not self.by_word:
+            return [np.array([*ids, self.end_id], np.uint32) for ids in self._ids(texts)]
         if len(self.codes) > MOST_CACHED:
-            self.reset()
+            self.forget_rare()
         codes, counts = [], []
         for text in texts:
             words = text.replace("\n", " ").split(" ")
@@ -138,16 +157,18 @@ class Encoder:
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.new.clear()
         codes = np.concatenate([np.zeros(0, np.int64), *codes])
-        begins, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-        before = np.cumsum(lengths) - lengths
-        ids = self.ids[np.repeat(begins - before, lengths) + np.arange(lengths.sum())]
+        uses = np.bincount(codes, minlength=len(self.ends) - 1)
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        lengths = self.ends[codes + 1] - self.ends[codes]
+        ids, before = self._gather(codes, lengths), np.cumsum(lengths) - lengths
         last = np.cumsum(counts) - 1
         return np.split(ids, (before[last] + 1)[:-1]) if texts else []
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, end_id: int) -> Encoder:
-    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    """One encoder per Python worker, so that later tasks find the frequent words of earlier ones."""
     return Encoder(tokenizer_json, end_id)
 
 
@@ -204,6 +225,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
             ready += packed()
         if ready:
             yield rows(ready)
+        encoder.forget_rare()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(kernel, SCHEMA)
 
