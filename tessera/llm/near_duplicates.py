@@ -24,6 +24,7 @@ PERMUTATIONS = 64
 BAND_VALUES = 4  # 32 bands of 4 values: a pair at similarity 0.8 shares none with probability 5e-8
 LEADERS = 64  # growth of the number of leaders from step to step
 BLOCK = 2048  # shingles per step of the signature kernel
+OUTSIDE = 64  # a set's shingles outside its pivot are kept up to this number; with more, only their number is used
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,13 +102,15 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _intersections(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``both``, the size of the intersection of their full sets, and ``total``, the sum of their sizes."""
+    """``pairs`` (a, b) with ``both``, the size of the intersection of their full sets, ``total``, the sum of their sizes,
+    and ``outside``, the shingles of a that b lacks, if these are few."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     sets = sets.join(checked_broadcast(named), "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
     return pairs.join(right, "b").join(left, "a").select(
-        "a", "b", F.size(F.array_intersect("sa", "sb")).alias("both"), (F.size("sa") + F.size("sb")).alias("total"))
+        "a", "b", F.size(F.array_intersect("sa", "sb")).alias("both"), (F.size("sa") + F.size("sb")).alias("total"), "sa", "sb").withColumn(
+        "outside", F.when(F.size("sa") - F.col("both") <= OUTSIDE, F.array_except("sa", "sb"))).drop("sa", "sb")
 
 
 def _joined(roots: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
@@ -129,8 +132,8 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     common shingles: in a family of copies, the least edited one. That links most of a family
     at once. Then leaders of every bucket, 64, 4096 and so on, are compared with its other members,
     until each bucket is in one component or all its pairs were seen. A pair is left out
-    only if it is connected already, or if counts prove it too different: two sets share at most
-    the smaller of their parts within a common pivot plus the smaller of their other shared parts.
+    only if it is connected already, or if it is proved too different: two sets share at most
+    the smaller of their parts within a common pivot plus what both have outside of it.
     """
     entries = rare_shingles(sets, percent).checkpoint()
     rank = F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id")
@@ -138,11 +141,15 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     pivots = entries.join(leaders, "bucket").groupBy("set_id", "n", "shared").agg(F.max("leader").getField("set_id").alias("pivot")).checkpoint()
     measured = _intersections(pivots.where("set_id != pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), sets).checkpoint()
     roots = _joined(pivots.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")), measured, percent)
-    known = pivots.join(measured.select(F.col("a").alias("set_id"), "both"), "set_id", "left").select(
-        "set_id", "pivot", F.coalesce("both", "shared").alias("inner")).checkpoint()
+    known = pivots.join(measured.select(F.col("a").alias("set_id"), "both", "outside"), "set_id", "left").select(
+        "set_id", "pivot", F.coalesce("both", "shared").alias("inner"),
+        F.when(F.col("set_id") == F.col("pivot"), F.array().cast("array<long>")).otherwise(F.col("outside")).alias("outside")).checkpoint()
     entries = entries.join(known, "set_id")
     seen = measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    most = "if(pivot = l.pivot, least(inner, l.inner) + least(shared - inner, l.shared - l.inner), least(shared, l.shared))"
+    enough = lambda common: f"{100 + percent}L * ({common}) >= {percent}L * (n + l.n)"
+    by_number = "if(pivot = l.pivot, least(inner, l.inner) + least(shared - inner, l.shared - l.inner), least(shared, l.shared))"
+    by_content = "least(inner, l.inner) + size(array_intersect(outside, l.outside))"
+    possible = f"root != l.root and {enough(by_number)} and (pivot != l.pivot or outside is null or l.outside is null or {enough(by_content)})"
     step = 1
     while True:
         members = entries.join(roots, entries.set_id == roots.node).drop("node")
@@ -151,9 +158,9 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         if members.isEmpty():
             return roots
         leaders = members.groupBy("bucket", F.expr(f"pmod(xxhash64(set_id, {step}), {LEADERS ** step})").alias("part")).agg(
-            F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id", "shared", "pivot", "inner", "root")).alias("l")).select("bucket", "l")
+            F.max(F.struct((F.col("shared") / F.col("n")).alias("share"), "n", "set_id", "shared", "pivot", "inner", "outside", "root")).alias("l")).select("bucket", "l")
         pairs = (members.join(leaders, "bucket")
-                 .where(F.expr(f"root != l.root and {100 + percent}L * {most} >= {percent}L * (n + l.n)"))
+                 .where(possible)
                  .select(F.least("set_id", "l.set_id").alias("a"), F.greatest("set_id", "l.set_id").alias("b")).distinct()
                  .join(seen, ["a", "b"], "left_anti").checkpoint())
         seen = seen.union(pairs)
