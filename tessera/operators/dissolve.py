@@ -9,20 +9,22 @@
    first one clockwise from the way back; rings touching at a single point
    are thereby traced apart.
 4. Rings are labelled by pointer jumping (each round doubles the stride, so
-   about log2(edges) self-joins), then summed: a ring's signed area says
-   whether it is an outer ring (a piece) or a hole.
+   about log2(edges) self-joins), split where they touch themselves, then summed:
+   a ring's signed area says whether it is an outer ring (a piece) or a hole.
 
-Every group is one vertex or one edge; nothing is gathered per polygon.
+No group is larger than one ring.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions.polygons import ring_area, simple_rings
 from tessera.session import work_dir
 
 
@@ -74,22 +76,25 @@ def trace_rings(edges: DataFrame, keys: list[str]) -> DataFrame:
     return e.join(p.select("id", F.col("lab").alias("ring")), "id")
 
 
-def ring_summary(edges: DataFrame, keys: list[str], origin: tuple[float, float]) -> DataFrame:
-    """Per ring: signed area (about ``origin`` for precision) and edge count."""
-    ox, oy = origin
-    cross = (F.col("x1") - ox) * (F.col("y2") - oy) - (F.col("x2") - ox) * (F.col("y1") - oy)
-    return edges.groupBy(*keys, "ring").agg((F.sum(cross) / 2).alias("area"), F.count(F.lit(1)).alias("n_edges"))
+def ring_summary(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed area of every simple ring. A traced ring that touches itself, as where a hole meets the outline at
+    a single vertex, is split there; one task holds one traced ring at a time."""
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        areas = [ring_area(ring) for rings in simple_rings(rows[["x1", "y1", "x2", "y2"]].to_numpy()) for ring in rings]
+        return pd.concat([rows[keys].iloc[[0] * len(areas)].reset_index(drop=True), pd.DataFrame({"area": areas})], axis=1)
+
+    fields = [f"`{k}` {edges.schema[k].dataType.simpleString()}" for k in keys]
+    return edges.groupBy(*keys, "ring").applyInPandas(split, ", ".join([*fields, "area double"]))
 
 
 def dissolve_summary(shapes: DataFrame, keys: list[str], geom: str = "geom") -> DataFrame:
     """Per ``keys``: area of the union, number of pieces (outer rings) and holes."""
     b = boundary_edges(shapes, keys, geom)
-    org = b.agg(F.min("x1"), F.min("y1")).first()
-    if org is None or org[0] is None:
+    if b.isEmpty():
         cols = [*(F.lit(None).alias(k) for k in keys), F.lit(None).cast("double").alias("area"),
                 F.lit(None).cast("int").alias("n_polygons"), F.lit(None).cast("int").alias("n_holes")]
         return shapes.sparkSession.range(1).select(*cols) if not keys else shapes.select(*keys).limit(0).select(*cols)
-    rings = ring_summary(trace_rings(b, keys), keys, (org[0], org[1]))
+    rings = ring_summary(trace_rings(b, keys), keys)
     agg = rings.groupBy(*keys).agg(
         F.sum("area").alias("area"), F.count(F.when(F.col("area") > 0, 1)).cast("int").alias("n_polygons"),
         F.count(F.when(F.col("area") < 0, 1)).cast("int").alias("n_holes"))

@@ -61,6 +61,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("tile_id", T.LongType()), ("h", T.IntegerType()), ("v", T.IntegerType()),
         ("resolution", T.IntegerType()), ("is_water", T.ArrayType(T.BooleanType())),
     ),
+    "plan_blocks": _schema(("block_id", T.LongType()), ("plan_id", T.LongType()), ("wkt", T.StringType())),
+    "landmark_outlines": _schema(("outline_id", T.LongType()), ("category", T.StringType()), ("geom_wkb", T.StringType())),
     "feature_lines": _schema(
         ("line_id", T.LongType()), ("feed", T.StringType()), ("received_at", T.TimestampType()),
         ("body", T.StringType()),
