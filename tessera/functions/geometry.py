@@ -104,7 +104,7 @@ def parse_wkt(wkt: Column, kinds: tuple[str, ...] | None = None, allow_empty: bo
     for k in kinds:
         ok = ok | ((kind == k) & s.rlike(WKT_PATTERNS[k]))
     geom = F.struct(kind.alias("kind"), parts.alias("parts"))
-    parsed = F.when(ok & _well_formed(geom), geom)
+    parsed = F.when(ok & well_formed(geom), geom)
     if not allow_empty:
         return parsed
     empty_kind = F.regexp_extract(s, r"^([A-Z]+) EMPTY$", 1)
@@ -112,7 +112,7 @@ def parse_wkt(wkt: Column, kinds: tuple[str, ...] | None = None, allow_empty: bo
     return F.when(empty_kind.isin(*kinds), empty).otherwise(parsed)
 
 
-def _well_formed(g: Column) -> Column:
+def well_formed(g: Column) -> Column:
     """Coordinates finite; polygon rings closed with >= 4 vertices; lines >= 2."""
     kind = g["kind"]
     is_poly = kind.isin("POLYGON", "MULTIPOLYGON")

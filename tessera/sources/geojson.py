@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.geometry import well_formed
+
 GEOMETRY_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon",
                   "GeometryCollection")
 
@@ -37,6 +39,38 @@ def features(df: DataFrame, body: str = "body", keys: list[str] | None = None) -
     return coll.unionByName(single)
 
 
+def geometry(value: Column) -> Column:
+    """The geometry struct of a GeoJSON geometry (a variant): its first two coordinates, parts and rings in stored order.
+
+    Null for a null value, a collection, coordinates of another depth than the type asks for, rings with under
+    four positions or rings that do not end where they start.
+    """
+    point = lambda p: F.struct(F.try_element_at(p, F.lit(1)).alias("x"), F.try_element_at(p, F.lit(2)).alias("y"))
+    line = lambda ps: F.transform(ps, point)
+    rings = lambda rs: F.transform(rs, line)
+
+    def coordinates(depth: int) -> Column:
+        return F.try_variant_get(value, "$.coordinates", "array<" * depth + "double" + ">" * depth)
+
+    kind = F.upper(F.try_variant_get(value, "$.type", "string"))
+    parts = (F.when(kind == "POINT", F.array(F.array(F.array(point(coordinates(1))))))
+             .when(kind == "MULTIPOINT", F.transform(coordinates(2), lambda p: F.array(F.array(point(p)))))
+             .when(kind == "LINESTRING", F.array(F.array(line(coordinates(2)))))
+             .when(kind == "MULTILINESTRING", F.transform(coordinates(3), lambda ps: F.array(line(ps))))
+             .when(kind == "POLYGON", F.array(rings(coordinates(3))))
+             .when(kind == "MULTIPOLYGON", F.transform(coordinates(4), rings)))
+    found = F.struct(kind.alias("kind"), parts.alias("parts"))
+    return F.when(F.coalesce((F.size(parts) > 0) & F.forall(parts, lambda m: F.size(m) > 0) & well_formed(found), F.lit(False)), found)
+
+
+def feature_geometries(feats: DataFrame, keys: list[str]) -> DataFrame:
+    """Position, id as text and geometry of every feature; geometry is null where there is none or it is not valid."""
+    f = F.col("feature")
+    shape = F.when(F.col("bare"), f).otherwise(F.try_variant_get(f, "$.geometry", "variant"))
+    return feats.withColumn("_g", shape).select(
+        *keys, F.col("position").cast("int"), F.when(~F.col("bare"), F.try_variant_get(f, "$.id", "string")).alias("feature_id"), geometry(F.col("_g")).alias("geom"))
+
+
 def unparsed(df: DataFrame, body: str = "body") -> DataFrame:
     """Rows whose text is empty or not valid JSON."""
     return df.filter(F.try_parse_json(F.col(body)).isNull())

@@ -12,7 +12,7 @@ from tessera.functions import geometry as G
 from tessera.functions import polygons as P
 from tessera.operators.areas import buffered, union_summary
 from tessera.operators.dissolve import dissolve_summary
-from tessera.plans import areas, overlay
+from tessera.plans import areas, ingest, overlay
 
 
 def square(x: float, y: float, w: float = 1, h: float = 1) -> str:
@@ -110,3 +110,45 @@ def test_clips_measure_as_reported(spark, sf0001):
 def test_buffers_of_the_tables(spark, odd):
     rows = areas.landmark_buffers_exact(spark, odd)
     assert rows.where("wkt is null or area is null or area < 3e-6").isEmpty() and {r.source for r in rows.select("source").distinct().collect()} == {"landmark", "outline"}
+
+
+def test_study_area_holds_what_lies_in_it(spark, sf0001):
+    shape = P.oriented_segments(spark.range(1).select(G.parse_wkt(F.lit(areas.STUDY_AREA)).alias("g")).first().g.parts)
+    found = areas.study_area_extract(spark, sf0001).checkpoint()
+    pickups = spark.read.parquet(f"{sf0001}/pickups.parquet").where("pickup_lon is not null").select("trip_id", "pickup_lon", "pickup_lat").collect()
+    away = far(np.array([r[1:] for r in pickups]), shape)
+    assert sorted(r.id for r in found.where("layer = 'pickup'").collect()) == sorted(r.trip_id for r, d in zip(pickups, away, strict=True) if d <= 1e-15)
+    # shapes: their share inside the area, from the overlay, says the same
+    landmarks = areas.I.landmark_shapes(spark, sf0001).select("landmark_id", "geom.parts").collect()
+    wanted = {}
+    for r in landmarks:
+        own = P.oriented_segments(r.parts)
+        both = sum(P.ring_area(x) for p in P.overlay([own, shape], 2) for x in p)
+        whole = sum(P.ring_area(x) for p in P.overlay([own]) for x in p)
+        if both > 1e-13:
+            wanted[r.landmark_id] = abs(both - whole) < 1e-9 * whole
+    assert {r.id: r.covered for r in found.where("layer = 'landmark'").collect()} == wanted and set(wanted.values()) == {True, False}
+
+
+def test_within_area_of_lines_and_of_shapes_around_a_hole(spark):
+    frame = "POLYGON ((0 0, 9 0, 9 9, 5 9, 5 5, 4 9, 0 9, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))"
+    lines = {"LINESTRING (3 3, 8 8)": True, "LINESTRING (0 0, 9 0)": True, "LINESTRING (0 9, 9 9)": False, "LINESTRING (0 0, 3 3)": False, "LINESTRING (1 0, 1 9)": True, "LINESTRING (8 8, 10 8)": False}
+    table = spark.createDataFrame([(w, frame) for w in lines], "wkt string, area string")
+    segs = lambda c: G.segments(G.parse_wkt(F.col(c)))
+    assert {r[0]: r[1] for r in table.select("wkt", areas.within_area(segs("wkt"), segs("area"))).collect()} == lines
+
+
+def test_pickups_in_geojson_areas(spark, tmp_path):
+    ring = "[[0,0],[4,0],[4,4.0,7],[0,4],[0,0]]"
+    area = f'{{"type":"Polygon","coordinates":[{ring},[[1,1],[2,1],[2,2],[1,2],[1,1]]]}}'
+    bodies = [f'{{"type":"Feature","id":7,"properties":{{}},"geometry":{area}}}', area, '{"type":"Feature","geometry":null}', "", '{"type":"Poly',
+              f'{{"type":"FeatureCollection","features":[{{"type":"Feature","id":"a","geometry":{{"type":"Point","coordinates":[1,1]}}}},'
+              f'{{"type":"Feature","id":"b","geometry":{{"type":"MultiPolygon","coordinates":[[[[10,10],[11,10],[11,11],[10,10]]],[{ring}]]}}}}]}}',
+              '{"type":"Polygon","coordinates":[[[0,0],[4,0],[0,0]]]}', '{"type":"Polygon","coordinates":[[[0,0],[4,0],[4,4],[0,4]]]}']
+    spark.createDataFrame([(i, "x", None, b) for i, b in enumerate(bodies)], "line_id long, feed string, received_at timestamp, body string").write.parquet(f"{tmp_path}/feature_lines.parquet")
+    points = [(0.5, 0.5), (0.5, 0.5), (1.5, 1.5), (1.0, 1.5), (4.0, 2.0), (10.9, 10.5), (9.0, 9.0), (None, None)]
+    spark.createDataFrame([(k, *p) for k, p in enumerate(points)], "trip_id long, pickup_lon double, pickup_lat double").write.parquet(f"{tmp_path}/pickups.parquet")
+    found = {tuple(r) for r in ingest.feature_pickup_counts(spark, str(tmp_path), out=f"{tmp_path}/out").collect()}
+    assert found == {(0, 0, "7", 15.0, 4), (1, 0, None, 15.0, 4), (5, 1, "b", 16.5, 6)}
+    assert {r.line_id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()} == {3, 4}
+    assert {r.geom.kind for r in spark.read.parquet(f"{tmp_path}/out/geometries").where("geom is not null").collect()} == {"POINT", "POLYGON", "MULTIPOLYGON"}
