@@ -57,7 +57,7 @@ def _cut(segments: np.ndarray, owner: np.ndarray, near: float) -> tuple[np.ndarr
         with np.errstate(divide="ignore", invalid="ignore"):
             t = (rel[:, 0] * d[m, 1] - rel[:, 1] * d[m, 0]) / turn
             u = (rel[:, 0] * d[k, 1] - rel[:, 1] * d[k, 0]) / turn
-        inner = (turn != 0) & (t * size[k] > near) & ((1 - t) * size[k] > near) & (u * size[m] > near) & ((1 - u) * size[m] > near)
+            inner = (turn != 0) & (t * size[k] > near) & ((1 - t) * size[k] > near) & (u * size[m] > near) & ((1 - u) * size[m] > near)
         cross = a[k[inner]] + t[inner, None] * d[k[inner]]
         where += [k[inner], m[inner]]
         points += [cross, cross]
@@ -225,3 +225,66 @@ def buffer_outline(segments_by_ring: list[np.ndarray], distance: float, error: f
         path = np.array([*path, path[0]])
         out.append(np.hstack([path[:-1], path[1:]])[(path[1:] != path[:-1]).any(axis=1)])
     return np.concatenate(out)
+
+
+def _touch(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which closed segments of ``a`` (rows) and ``b`` (columns) share a point; a point is a segment without length."""
+    a, b = a[:, None], b[None]
+    side = lambda s, x, y: np.sign((s[..., 2] - s[..., 0]) * (y - s[..., 1]) - (s[..., 3] - s[..., 1]) * (x - s[..., 0]))
+    boxes = np.ones(np.broadcast_shapes(a.shape, b.shape)[:2], bool)
+    for k in (0, 1):
+        boxes &= (np.minimum(a[..., k], a[..., k + 2]) <= np.maximum(b[..., k], b[..., k + 2])) & (np.minimum(b[..., k], b[..., k + 2]) <= np.maximum(a[..., k], a[..., k + 2]))
+    return boxes & (side(a, b[..., 0], b[..., 1]) * side(a, b[..., 2], b[..., 3]) <= 0) & (side(b, a[..., 0], a[..., 1]) * side(b, a[..., 2], a[..., 3]) <= 0)
+
+
+def segments_of(geom: dict) -> np.ndarray:
+    """Segments of any geometry, oriented for areas; a point gives one without length."""
+    if geom["kind"].endswith("POLYGON"):
+        return oriented_segments(geom["parts"])
+    lines = [np.array([(p["x"], p["y"]) for p in line], float) for member in geom["parts"] for line in member]
+    return np.concatenate([np.hstack([xy[:-1], xy[1:]] if len(xy) > 1 else [xy, xy]) for xy in lines]) if lines else np.zeros((0, 4))
+
+
+def _in_area(points: np.ndarray, area: np.ndarray) -> np.ndarray:
+    x, y = points[:, 0, None], points[:, 1, None]
+    rises = (area[:, 1] > y) != (area[:, 3] > y)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (rises & (x < area[:, 0] + (y - area[:, 1]) * (area[:, 2] - area[:, 0]) / (area[:, 3] - area[:, 1]))).sum(axis=1) % 2 == 1
+
+
+def intersects(a: dict, b: dict) -> bool:
+    """Two geometries share at least one point."""
+    s, t = segments_of(a), segments_of(b)
+    inside = lambda x, y, geom: geom["kind"].endswith("POLYGON") and bool(_in_area(x[:, :2], y).any())
+    return len(s) > 0 and len(t) > 0 and (bool(_touch(s, t).any()) or inside(s, t, b) or inside(t, s, a))
+
+
+def covers(area: dict, other: dict) -> bool:
+    """Every point of ``other`` lies in the polygonal ``area`` or on its boundary."""
+    outer, inner = segments_of(area), segments_of(other)
+    if not len(inner) or not len(outer):
+        return False
+    origin = np.tile(outer.reshape(-1, 2).min(axis=0), 2)
+    outer, inner = outer - origin, inner - origin
+    near = max(float(np.abs(np.concatenate([outer, inner])).max()), 1e-300) * SNAP
+    if other["kind"].endswith("POLYGON"):
+        size = lambda polygons: sum(ring_area(r) for p in polygons for r in p)
+        return size(overlay([inner])) - size(overlay([inner, outer], 2)) <= near * np.hypot(*(inner[:, 2:] - inner[:, :2]).T).sum()
+    points = inner[(inner[:, :2] == inner[:, 2:]).all(axis=1), :2]
+    pieces, of = _cut(np.concatenate([outer, inner]), np.repeat([0, 1], [len(outer), len(inner)]), near)
+    tested = np.concatenate([points, (pieces[of == 1, :2] + pieces[of == 1, 2:]) / 2])
+    d = outer[:, 2:] - outer[:, :2]
+    t = np.clip(((tested[:, None] - outer[:, :2]) * d).sum(axis=2) / np.maximum((d * d).sum(axis=1), 1e-300), 0, 1)
+    edge = np.hypot(*np.moveaxis(tested[:, None] - outer[:, :2] - t[..., None] * d, 2, 0)).min(axis=1) <= near
+    return bool((edge | _in_area(tested, outer)).all())
+
+
+def rings_simple(geom: dict) -> bool:
+    """No ring or line crosses or touches itself but at neighbouring segments."""
+    for member in geom["parts"]:
+        for ring in member:
+            s = segments_of({"kind": "LINESTRING", "parts": [[ring]]})
+            first, second = np.nonzero(np.triu(_touch(s, s), 2))
+            if ((first > 0) | (second < len(s) - 1)).any():
+                return False
+    return True
