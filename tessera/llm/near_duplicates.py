@@ -116,11 +116,10 @@ def _intersections(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _joined(roots: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """``roots`` (node, root) after linking the compared pairs that are similar enough."""
     links = compared.where(f"{100 + percent}L * both >= {percent}L * total").select("a", "b")
-    for side in "ab":
-        links = links.join(roots.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", f"root_{side}")
-    links = links.checkpoint()
     if links.isEmpty():
         return roots
+    for side in "ab":
+        links = links.join(roots.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", f"root_{side}")
     found = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     return roots.join(found.toDF("root", "lower"), "root", "left").select("node", F.coalesce("lower", "root").alias("root")).checkpoint()
 
@@ -163,8 +162,9 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
                  .where(possible)
                  .select(F.least("set_id", "l.set_id").alias("a"), F.greatest("set_id", "l.set_id").alias("b")).distinct()
                  .join(seen, ["a", "b"], "left_anti").checkpoint())
-        seen = seen.union(pairs)
-        roots = _joined(roots, _intersections(pairs, sets), percent)
+        if not pairs.isEmpty():
+            seen = seen.union(pairs)
+            roots = _joined(roots, _intersections(pairs, sets).checkpoint(), percent)
         entries = members.drop("root").join(leaders.select("bucket", "l.set_id"), ["bucket", "set_id"], "left_anti")
         step += 1
 
