@@ -85,8 +85,13 @@ def landmark_range_query(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def pickup_knn_query(spark: SparkSession, data_dir: str, k: int = 100, point=I.QUERY_POINT) -> DataFrame:
+    return nearest_pickups(I.located_pickups(spark, data_dir), k, point)
+
+
+def nearest_pickups(located: DataFrame, k: int, point: tuple[float, float]) -> DataFrame:
+    """The ``k`` rows nearest to ``point`` by planar distance, ties by trip_id, then ingested_at."""
     qx, qy = point
-    p = I.located_pickups(spark, data_dir).withColumn(
+    p = located.withColumn(
         "distance", F.hypot(F.col("pickup_lon") - qx, F.col("pickup_lat") - qy)
     )
     top = _ranked(p, [F.col("distance"), F.col("trip_id"), F.col("ingested_at")], k)

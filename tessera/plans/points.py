@@ -404,6 +404,14 @@ def pickup_approx_knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> Da
                            rx="pickup_lon", ry="pickup_lat")
 
 
+def trips_in_utm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ends of every trip in metres, each in the UTM zone of its own longitude; positions outside UTM's range give nulls."""
+    trips = I.pickups(spark, data_dir).dropDuplicates(["trip_id"])
+    ends = {end: crs.to_own_utm(F.col(f"{end}_lon"), F.col(f"{end}_lat")) for end in ("pickup", "dropoff")}
+    return trips.select("trip_id", *(c.alias(end) for end, c in ends.items())).select(
+        "trip_id", *(F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ends for name in ("epsg", "easting", "northing")))
+
+
 # Reference SQL (DuckDB, tables as views by name) for the jobs with a closed form.
 PICKUP_BOX_3D_SQL = """
 SELECT trip_id, pickup_lon, pickup_lat, fare FROM pickups
