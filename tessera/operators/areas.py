@@ -1,8 +1,7 @@
 """Areas as shapes in Spark: clips, buffers and unions with their rings.
 
-A clip or buffer is worked out per row. A union first finds which shapes hang together,
-with cell joins and label spreading, and then dissolves each such cluster by
-itself; numbers of polygons and holes and areas of clusters simply add up.
+A clip or buffer is worked out per row. A union is worked out per tile of a grid, and
+its boundary is then traced across the tiles.
 """
 
 from __future__ import annotations
@@ -15,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.functions import polygons as P
-from tessera.operators.joins import box_pairs
+from tessera.operators.cells import CELL_X, CELL_Y, choose_cell_size, explode_box_cells
+from tessera.operators.dissolve import ring_summary, rings_by_key, trace_rings
 from tessera.session import work_dir
 
 BOX = ["xmin", "ymin", "xmax", "ymax"]
+TILE = 8.0173  # side of a union's tile in median sides of its shapes; an odd number keeps borders off the corners of regular blocks
+ROUNDING = 2.0 ** -46  # of the largest coordinate: points closer than this are one
 
 
 def flat_segments(segs: Column) -> Column:
@@ -64,37 +66,27 @@ def buffered(geom: Column, distance: float, error: float) -> Column:
     return buffer.asNondeterministic()(geom["parts"])
 
 
-def clusters(shapes: DataFrame, key: str, id_: str) -> DataFrame:
-    """``shapes`` with ``cluster``: the smallest id among shapes of the same ``key`` that hang together by their boxes."""
-    work_dir(shapes.sparkSession)
-    side = lambda prefix: shapes.select(*(F.col(c).alias(prefix + c) for c in [key, id_, *BOX]))
-    met = box_pairs(side("l_"), side("r_")).where(f"l_{key} = r_{key} and l_{id_} != r_{id_}").select(
-        F.col(f"l_{id_}").alias("node"), F.col(f"r_{id_}").alias("other")).checkpoint()
-    labels = shapes.select(F.col(id_).alias("node"), F.col(id_).alias("cluster")).checkpoint()
-    while True:
-        near = met.join(labels.toDF("other", "near"), "other").groupBy("node").agg(F.min("near").alias("near"))
-        lower = labels.join(near, "node", "left").select("node", F.least("cluster", "near").alias("cluster"), F.col("cluster").alias("before"))
-        # follow the label of the label, so that long chains shorten by half in every step
-        lower = lower.join(labels.toDF("cluster", "next"), "cluster").select("node", F.least("cluster", "next").alias("cluster"), "before").checkpoint()
-        labels = lower.select("node", "cluster")
-        if lower.where("cluster != before").isEmpty():
-            return shapes.join(labels.toDF(id_, "cluster"), id_)
-
-
 def union_summary(shapes: DataFrame, key: str, id_: str) -> DataFrame:
     """Per ``key``: area, polygons and holes of the union of its shapes (``geom``); they may overlap or share parts of sides.
 
-    Polygons that meet only at points count separately, and a hole is a gap that one polygon encloses alone. Memory
-    grows with the largest cluster of shapes that hang together, not with a key.
+    Polygons that meet only at points count separately, and a hole is a gap that one polygon encloses alone. Shapes are
+    united in the tiles of a grid, and the boundaries found there are traced across tiles; no task holds more than a tile
+    or one ring.
     """
+    work_dir(shapes.sparkSession)
     held = G.with_bbox(shapes, "geom").select(key, id_, *BOX, flat_segments(G.segments(G.oriented(F.col("geom")))).alias("flat")).checkpoint()
+    size = choose_cell_size(held, per_side=1) * TILE
+    far = held.agg(F.max(F.greatest(*(F.abs(c) for c in BOX)))).first()[0] or 1.0
+    near = far * ROUNDING
 
-    def dissolve(rows: pd.DataFrame) -> pd.DataFrame:
-        found = P.overlay([np.reshape(x, (-1, 4)) for x in rows["flat"]])
-        return pd.DataFrame({key: rows[key].iloc[:1], "area": sum(P.ring_area(r) for p in found for r in p),
-                             "n_polygons": len(found), "n_holes": sum(len(p) - 1 for p in found)})
+    def boundary(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = int(rows[CELL_X].iloc[0]), int(rows[CELL_Y].iloc[0])
+        edges = P.union_edges([np.reshape(f, (-1, 4)) for f in rows["flat"]], (x * size, y * size, (x + 1) * size, (y + 1) * size), near)
+        found = pd.DataFrame(edges, columns=["x1", "y1", "x2", "y2"])
+        found.insert(0, key, rows[key].iloc[[0] * len(edges)].to_numpy())
+        return found
 
     kind = shapes.schema[key].dataType.simpleString()
-    return clusters(held, key, id_).groupBy(key, "cluster").applyInPandas(
-        dissolve, f"{key} {kind}, area double, n_polygons int, n_holes int").groupBy(key).agg(
-        F.sum("area").alias("area"), F.sum("n_polygons").cast("int").alias("n_polygons"), F.sum("n_holes").cast("int").alias("n_holes"))
+    edges = explode_box_cells(held, size).select(key, CELL_X, CELL_Y, "flat").groupBy(key, CELL_X, CELL_Y).applyInPandas(
+        boundary, f"{key} {kind}, x1 double, y1 double, x2 double, y2 double")
+    return rings_by_key(ring_summary(trace_rings(edges, [key]), [key]).where(F.abs("area") > near * near), [key])

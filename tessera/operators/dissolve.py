@@ -87,6 +87,13 @@ def ring_summary(edges: DataFrame, keys: list[str]) -> DataFrame:
     return edges.groupBy(*keys, "ring").applyInPandas(split, ", ".join([*fields, "area double"]))
 
 
+def rings_by_key(rings: DataFrame, keys: list[str]) -> DataFrame:
+    """Area, outer rings and holes per ``keys`` from signed ring areas."""
+    return rings.groupBy(*keys).agg(
+        F.sum("area").alias("area"), F.count(F.when(F.col("area") > 0, 1)).cast("int").alias("n_polygons"),
+        F.count(F.when(F.col("area") < 0, 1)).cast("int").alias("n_holes"))
+
+
 def dissolve_summary(shapes: DataFrame, keys: list[str], geom: str = "geom") -> DataFrame:
     """Per ``keys``: area of the union, number of pieces (outer rings) and holes."""
     b = boundary_edges(shapes, keys, geom)
@@ -94,8 +101,4 @@ def dissolve_summary(shapes: DataFrame, keys: list[str], geom: str = "geom") ->
         cols = [*(F.lit(None).alias(k) for k in keys), F.lit(None).cast("double").alias("area"),
                 F.lit(None).cast("int").alias("n_polygons"), F.lit(None).cast("int").alias("n_holes")]
         return shapes.sparkSession.range(1).select(*cols) if not keys else shapes.select(*keys).limit(0).select(*cols)
-    rings = ring_summary(trace_rings(b, keys), keys)
-    agg = rings.groupBy(*keys).agg(
-        F.sum("area").alias("area"), F.count(F.when(F.col("area") > 0, 1)).cast("int").alias("n_polygons"),
-        F.count(F.when(F.col("area") < 0, 1)).cast("int").alias("n_holes"))
-    return agg
+    return rings_by_key(ring_summary(trace_rings(b, keys), keys), keys)

@@ -63,6 +63,32 @@ def test_union_counts_equal_flood_fill(spark, plans):
         k: v for k, v in wanted.items() if k < 31}
 
 
+def test_union_edges_of_tiles_fit_together():
+    pick = np.random.default_rng(5)
+    shapes = []
+    for x, y, turn in pick.uniform((0, 0, 0), (9, 9, 1.5), (120, 3)):
+        corners = np.array([(np.cos(a), np.sin(a)) for a in turn + np.arange(5) * np.pi / 2]) + (x - 74, y + 40)
+        corners[4] = corners[0]
+        shapes.append(np.hstack([corners[:-1], corners[1:]]))
+    side = 1.7
+    tiles = [(i * side, j * side, (i + 1) * side, (j + 1) * side) for i in range(-45, -36) for j in range(22, 31)]
+    near = lambda s, t: s[:, ::2].max() >= t[0] and s[:, ::2].min() <= t[2] and s[:, 1::2].max() >= t[1] and s[:, 1::2].min() <= t[3]
+    edges = np.concatenate([P.union_edges([s for s in shapes if near(s, t)], t, 1e-12) for t in tiles])
+    assert sorted(map(tuple, edges[:, :2])) == sorted(map(tuple, edges[:, 2:]))  # every edge has its successor, also across tiles
+    low = edges - np.tile(edges[0, :2], 2)
+    whole = sum(P.ring_area(r) for p in P.overlay(shapes) for r in p)
+    assert (low[:, 0] * low[:, 3] - low[:, 2] * low[:, 1]).sum() / 2 == pytest.approx(whole, rel=1e-9)
+
+
+def test_union_of_a_plan_over_many_tiles(spark):
+    pick = random.Random(8)
+    cells = {(pick.randrange(40), pick.randrange(40)) for _ in range(1500)} | {(k, 20) for k in range(40)}
+    rows = [(1, i, square(*c)) for i, c in enumerate(sorted(cells))]
+    table = spark.createDataFrame(rows, "plan int, id long, wkt string").withColumn("geom", G.parse_wkt(F.col("wkt")))
+    found = union_summary(table, "plan", "id").first()
+    assert (round(found.area, 6), found.n_polygons, found.n_holes) == summary(cells, 40)
+
+
 def far(points: np.ndarray, segments: np.ndarray) -> np.ndarray:
     """Distance of points from a polygonal area, 0 inside."""
     a, d = segments[:, :2], segments[:, 2:] - segments[:, :2]
