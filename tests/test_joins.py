@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators.joins import (
-    approx_knn_join, box_pairs, knn_join, point_distance_join, point_polygon_join, point_polygon_probe,
+    approx_knn_join, box_pairs, knn_join, nearest_segment_join, point_distance_join, point_polygon_join, point_polygon_probe,
 )
 
 # Made-up polygons: a square with a hole, a concave "L", two squares sharing an
@@ -158,3 +159,20 @@ def test_approx_knn_join_recall_and_exact_distances(spark):
     for lid, x, y in left:
         truth |= {(lid, q[0]) for q in sorted(right, key=lambda q: (math.hypot(q[1] - x, q[2] - y), q[0]))[:5]}
     assert len(truth & {(r["lid"], r["rid"]) for r in res}) / len(truth) >= 0.9
+
+
+def test_nearest_segment_join_equals_brute_force(spark):
+    pick = np.random.default_rng(4)
+    starts = pick.uniform(0, 1, (300, 2))
+    lines = np.hstack([starts, starts + pick.normal(0, 0.08, (300, 2))])
+    lines[0] = lines[1]  # equally near: the smaller key counts
+    points = pick.uniform(-0.2, 1.2, (400, 2))
+    segments = spark.createDataFrame([(k, tuple(map(float, s))) for k, s in enumerate(lines)], "edge long, s struct<x1:double,y1:double,x2:double,y2:double>")
+    table = spark.createDataFrame([(k, float(x), float(y)) for k, (x, y) in enumerate(points)] + [(-1, None, None)], "id long, x double, y double")
+    d = lines[:, 2:] - lines[:, :2]
+    t = np.clip(((points[:, None] - lines[:, :2]) * d).sum(axis=2) / (d * d).sum(axis=1), 0, 1)
+    away = np.hypot(*np.moveaxis(points[:, None] - lines[:, :2] - t[..., None] * d, 2, 0))
+    wanted = {k: int(row.argmin()) for k, row in enumerate(away) if row.min() <= 0.05}
+    found = nearest_segment_join(table, segments, 0.05, x="x", y="y", key="edge").collect()
+    assert len(found) == len(wanted) and {r.id: r.edge for r in found} == wanted
+    assert all(abs(r.distance - away[r.id].min()) < 1e-12 for r in found)
