@@ -51,17 +51,21 @@ def shared_area(a: Column, b: Column) -> Column:
     return _shared.asNondeterministic()(a, b)
 
 
+def _buffers(shapes: pa.Array, distance: float, error: float) -> pa.Array:
+    out = [pa.array([], _SHAPE)]
+    for shape in shapes:  # one at a time: as Python objects, a batch of shapes takes many times its size
+        rings = [P.oriented_segments([[*member[:1], ring]])[len(member[0]) - 1:] if k else P.oriented_segments([[ring]])
+                 for member in shape.as_py() for k, ring in enumerate(member)]
+        rings = [r[(r[:, :2] != r[:, 2:]).any(axis=1)] for r in rings]
+        out.append(pa.array([_geometry(P.overlay([P.buffer_outline([r for r in rings if len(r)], distance, error)]))], _SHAPE))
+    return pa.concat_arrays(out)
+
+
 def buffered(geom: Column, distance: float, error: float) -> Column:
     """All points within ``distance`` of a polygonal geometry; corners are drawn with straight lines that stray by at most ``error``."""
     @F.arrow_udf(G.GEOMETRY)
     def buffer(shapes: pa.Array) -> pa.Array:
-        out = []
-        for parts in shapes.to_pylist():
-            rings = [P.oriented_segments([[*member[:1], ring]])[len(member[0]) - 1:] if k else P.oriented_segments([[ring]])
-                     for member in parts for k, ring in enumerate(member)]
-            rings = [r[(r[:, :2] != r[:, 2:]).any(axis=1)] for r in rings]
-            out.append(_geometry(P.overlay([P.buffer_outline([r for r in rings if len(r)], distance, error)])))
-        return pa.array(out, _SHAPE)
+        return _buffers(shapes, distance, error)
 
     return buffer.asNondeterministic()(geom["parts"])
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.functions import polygons as P
+from tessera.operators import areas as AO
 from tessera.operators.areas import buffered, union_summary
 from tessera.operators.dissolve import dissolve_summary
 from tessera.plans import areas, ingest, overlay
@@ -122,6 +125,23 @@ def test_buffers_hold_exactly_the_points_within_the_distance(spark):
     assert len(found["closed mouth"].buffer.parts[0]) == 2 and len(found["near parts"].buffer.parts) == 2
 
 
+def test_memory_for_buffers_does_not_grow_with_the_batch():
+    turn = np.linspace(0, 2 * np.pi, 60)
+    ring = [{"x": float(x), "y": float(y)} for x, y in zip(np.cos(turn), np.sin(turn), strict=True)]
+    ring[-1] = ring[0]
+
+    def peak(count: int) -> int:
+        shapes = pa.array([[[ring]]] * count, AO._SHAPE.field("parts").type)
+        tracemalloc.start()
+        assert len(AO._buffers(shapes, 0.1, 0.0001)) == count
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1)
+    assert peak(200) < 1.5 * peak(10)
+
+
 def test_clips_measure_as_reported(spark, sf0001):
     clips = areas.landmark_zone_clips(spark, sf0001).checkpoint()
     again = clips.withColumn("g", G.parse_wkt(F.col("wkt"))).where("g is null or abs(area) < 1e-13")
