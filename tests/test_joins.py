@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators.joins import (
-    approx_knn_join, box_pairs, knn_join, point_distance_join, point_polygon_join, point_polygon_probe,
+    approx_knn_join, box_pairs, knn_join, point_distance_join, point_polygon_join, point_polygon_probe, polygon_point_counts,
 )
 
 # Made-up polygons: a square with a hole, a concave "L", two squares sharing an
@@ -158,3 +158,16 @@ def test_approx_knn_join_recall_and_exact_distances(spark):
     for lid, x, y in left:
         truth |= {(lid, q[0]) for q in sorted(right, key=lambda q: (math.hypot(q[1] - x, q[2] - y), q[0]))[:5]}
     assert len(truth & {(r["lid"], r["rid"]) for r in res}) / len(truth) >= 0.9
+
+
+@pytest.mark.parametrize("per_group", [7, 500_000])
+def test_points_per_polygon_equal_the_joined_pairs(spark, per_group):
+    square = lambda x, y, d: f"(({x} {y}, {x + d} {y}, {x + d} {y + d}, {x} {y + d}, {x} {y}), ({x + 1} {y + 1}, {x + 2} {y + 1}, {x + 2} {y + 2}, {x + 1} {y + 1}))"
+    texts = [f"POLYGON {square(k % 5, k % 3, 3 + k % 4)}" for k in range(12)] + [f"MULTIPOLYGON ({square(0, 0, 4)}, {square(40, 30, 5)})", f"POLYGON {square(-500, -500, 1000)}", f"POLYGON {square(900, 900, 4)}"]
+    shapes = spark.createDataFrame(list(enumerate(texts)), "id long, wkt string").withColumn("geom", G.parse_wkt(F.col("wkt")))
+    shapes = G.with_bbox(shapes.withColumn("segs", G.segments(F.col("geom"))), "geom").select("id", "segs", "xmin", "ymin", "xmax", "ymax")
+    points = [(float(x) / 2, float(y) / 2) for x in range(-4, 20) for y in range(-4, 20)] * 2 + [p[1:] for p in _cloud(300, 11)] + [(42.0, 33.0), (None, 1.0), (math.nan, 1.0)]
+    points = spark.createDataFrame(points, "x double, y double")
+    pairs = point_polygon_join(points.where("not isnan(x)"), shapes, x="x", y="y").groupBy("id").count().collect()
+    counted = polygon_point_counts(points, shapes, ["id"], x="x", y="y", per_group=per_group).collect()
+    assert {r.id: r.points for r in counted} == {r["id"]: r["count"] for r in pairs} and len(counted) == 14
