@@ -198,3 +198,8 @@ def test_pickups_in_geojson_areas(spark, tmp_path):
     assert found == {(0, 0, "7", 15.0, 4), (1, 0, None, 15.0, 4), (5, 1, "b", 16.5, 6)}
     assert {r.line_id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()} == {3, 4}
     assert {r.geom.kind for r in spark.read.parquet(f"{tmp_path}/out/geometries").where("geom is not null").collect()} == {"POINT", "POLYGON", "MULTIPOLYGON"}
+
+
+def test_study_area_reads_each_street_text_once(spark, sf0001):
+    parsed = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("MULTILINESTRING")
+    assert parsed(areas.study_area_extract(spark, sf0001)) == parsed(areas.I.edge_rows(spark, sf0001)) > 0
