@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.operators import joins
 from tessera.operators.joins import (
     approx_knn_join, box_pairs, knn_join, point_distance_join, point_polygon_join, point_polygon_probe, polygon_point_counts,
 )
@@ -171,3 +172,13 @@ def test_points_per_polygon_equal_the_joined_pairs(spark, per_group):
     pairs = point_polygon_join(points.where("not isnan(x)"), shapes, x="x", y="y").groupBy("id").count().collect()
     counted = polygon_point_counts(points, shapes, ["id"], x="x", y="y", per_group=per_group).collect()
     assert {r.id: r.points for r in counted} == {r["id"]: r["count"] for r in pairs} and len(counted) == 14
+
+
+@pytest.mark.parametrize("bound", [39, 100, 1000])
+def test_point_distance_join_shuffles_only_beyond_the_bound(spark, monkeypatch, bound):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", bound)
+    s, big = _cloud(40, 3), _cloud(600, 4)
+    found = point_distance_join(spark.createDataFrame(s, "sid long, sx double, sy double"), spark.createDataFrame(big, "bid long, bx double, by double").hint("merge"),
+                                2.0, sx="sx", sy="sy", lx="bx", ly="by")
+    assert sorted((r.sid, r.bid) for r in found.collect()) == sorted((a[0], b[0]) for a in s for b in big if math.dist(a[1:], b[1:]) <= 2.0)
+    assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == (bound >= 40)
