@@ -2,10 +2,11 @@
 
 A sparse logistic regression on words and word pairs scores every line of every
 text. It is trained on short notices, on licence texts with hard line breaks and, as
-the class ``unknown``, on ordinary lines of the documents. The probability that a
-family needs is set so that other ordinary lines stay below it. Neighbouring lines that
-reach it make a paragraph, which is scored again as a whole and so gets its family. It
-counts if it names that family or consists mostly of words from its licence text.
+the class ``unknown``, on all ordinary lines of the documents. It looks at the terms of
+the notices only, so lines that share these are one training row with their number. The
+probability that a family needs is set so that ordinary lines stay below it. Neighbouring
+lines that reach it make a paragraph, which is scored again as a whole and so gets its family.
+It counts if it names that family or consists mostly of words from its licence text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ NAMED = {
     "boost": r"boost software|\bbsl 1\b",
     "unlicense": r"\bunlicen[cs]e\b",
 }
+NAME_WORDS = ["apache", "bsd", "creative", "cc", "gnu", "gpl", "gplv", "agpl", "agplv", "lgpl", "lgplv", "mit", "mozilla", "mpl", "isc", "boost", "bsl",
+              "unlicense", "unlicence"]  # every name above has one of them
 NOTICES = ["{}", "The {}", "License: {}", "SPDX-License-Identifier: {}", "Released under the {}.", "Licensed under {}.", "Licensed under the {}.",
            "This work is licensed under the {}.", "This software is distributed under the terms of the {}.", "The code is available under the {}, see the file LICENSE."]
 MENTIONS = ["He wrote a history of the {} for the magazine.", "Lawyers compared the {} with others last year.", "The {} was discussed at the meeting, but nobody had read it.",
@@ -100,36 +103,49 @@ binary, for any purpose, commercial or non-commercial, and by any means."""],
 FAMILIES = ["unknown", *TEXTS]
 OPENING = (r"(?i)^\W*(the |this \w+ is )?(released|licensed|distributed|available) under|^\W*(spdx|permission (is|to)|redistribution and use|this (program|source|software|work)\b"
            r"|the (above|software is)\b|licen[cs]e:)")  # how a notice or a paragraph of a licence begins
-ORDINARY = 8000  # expected number of ordinary lines to train on and to set the threshold; as many again that hold a licence word
 LICENCE_WORDS = r"(?i)licen[cs]|redistribut|permission|permitted|warrant"
-FALSE_FINDS = 0.001  # share of ordinary lines that may reach the threshold
+OTHER = ""  # stands for all words and word pairs that no notice has
+FALSE_FINDS = 0.001  # share of ordinary lines that may reach the threshold, also of those with a licence word
 JOINS = 0.1  # probability from which a line joins a notice beside it
 COVER = 0.7  # share of a paragraph's words and word pairs that must come from a licence text if it names no family
 LEAST_TERMS = 12  # words and word pairs that such a paragraph must have
 
 
-def _terms(text: Column) -> Column:
-    """Lower-case words of a text, then its word pairs; digits and punctuation only separate."""
-    words = F.array_remove(F.split(F.lower(text), "[^a-z]+"), "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+def _words(text: Column) -> Column:
+    """Lower-case words of a text; digits and punctuation only separate."""
+    return F.array_remove(F.split(F.lower(text), "[^a-z]+"), "")
 
 
-def _known_terms(texts: list[str]) -> Column:
-    """The terms of fixed texts, as a constant."""
-    terms: dict[str, None] = {}
-    for text in texts:
-        words = re.findall("[a-z]+", text.lower())
-        terms |= dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])
-    return F.lit(list(terms))
+def _terms(words: Column) -> Column:
+    """The words, then the word pairs."""
+    return F.concat(words, F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _confirmed(paragraph: Column, terms: Column, family: str) -> Column:
-    """Whether a paragraph names the family or consists mostly of words from its licence text."""
+def _seen(terms: Column, vocabulary: list[str]) -> Column:
+    """The distinct terms that are in the vocabulary, and ``OTHER`` if any is not."""
+    return F.array_sort(F.array_distinct(F.transform(terms, lambda term: F.when(term.isin(vocabulary), term).otherwise(OTHER))))
+
+
+def _distinct_terms(text: str) -> dict[str, None]:
+    """The same terms of one text in Python, each once and in order."""
+    words = re.findall("[a-z]+", text.lower())
+    return dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])
+
+
+def _known_terms(texts: list[str]) -> list[str]:
+    """The terms of fixed texts."""
+    return list(reduce(or_, map(_distinct_terms, texts)))
+
+
+def _names(paragraph: Column, pattern: str) -> Column:
+    return F.regexp_replace(F.lower(paragraph), r"[^a-z0-9]+", " ").rlike(pattern)
+
+
+def _covered(terms: Column, family: str) -> Column:
+    """Whether enough terms consist mostly of those from a family's licence text."""
     distinct = F.array_distinct(terms)
-    share = F.size(F.array_intersect(distinct, _known_terms(TEXTS[family]))) / F.greatest(F.size(distinct), F.lit(1))
-    named = F.regexp_replace(F.lower(paragraph), r"[^a-z0-9]+", " ").rlike(NAMED[family])
-    return named | (F.size(terms) >= LEAST_TERMS) & (share >= COVER)
+    share = F.size(F.array_intersect(distinct, F.lit(_known_terms(TEXTS[family])))) / F.greatest(F.size(distinct), F.lit(1))
+    return (F.size(terms) >= LEAST_TERMS) & (share >= COVER)
 
 
 def _examples() -> list[tuple[str, float]]:
@@ -137,15 +153,20 @@ def _examples() -> list[tuple[str, float]]:
     known = [(frame.format(name), float(FAMILIES.index(family))) for family in NAMES for name in NAMES[family] for frame in NOTICES]
     known += [(frame.format(name), 0.0) for family in NAMES for name in NAMES[family][:2] for frame in MENTIONS]
     for family, texts in TEXTS.items():
-        known += [(line, float(FAMILIES.index(family))) for text in texts for width in (60, 70, 78, 10_000) for line in textwrap.wrap(text, width)]
+        passages = [passage for text in texts for passage in (text, *text.split("\n"))]  # their ends give the short last lines of paragraphs
+        known += [(line, float(FAMILIES.index(family))) for passage in passages for width in (60, 66, 70, 74, 78, 10_000) for line in textwrap.wrap(passage, width)]
     return known
 
 
-def _sampled_lines(docs: DataFrame, lines: Column, n: int) -> DataFrame:
-    """One line each of about ``n`` documents, spread over the whole table."""
-    held = docs.select(lines.alias("lines")).where(F.size("lines") > 0)
-    share = min(1.0, n / max(1, held.count()))
-    return held.sample(share, seed=7).select(F.get("lines", F.pmod(F.xxhash64("lines"), F.size("lines")).cast("int")).alias("line"))
+def _ordinary_lines(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """All lines that are no notice and no part of one: their terms, whether they hold a licence word, and the number of such lines."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("words", _words(F.col("line"))).where(F.size("words") > 0)
+    lines = lines.withColumn("terms", _terms(F.col("words"))).withColumn("seen", _seen(F.col("terms"), vocabulary))
+    # The first half of each condition is quick and spares most lines the second.
+    named = F.exists("words", lambda word: word.isin(NAME_WORDS)) & _names(F.col("line"), "|".join(NAMED.values()))
+    covered = (F.size("seen") >= COVER * F.size(F.array_distinct("terms"))) & reduce(or_, [_covered(F.col("terms"), family) for family in TEXTS])
+    part = (F.size("words") > 1) & ~F.array_contains("seen", OTHER)  # such as the short last line of a paragraph
+    return lines.where(~(part | named | covered)).groupBy(F.col("seen").alias("terms"), F.col("line").rlike(LICENCE_WORDS).alias("wordy")).agg(F.count("*").alias("n"))
 
 
 def _chance() -> Column:
@@ -153,27 +174,22 @@ def _chance() -> Column:
     return 1 - F.get(vector_to_array("probability"), 0)
 
 
-def train(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier of lines and the probability from which a family counts."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z]"))
-    wordy = docs.where(F.col("text").rlike(LICENCE_WORDS))
-    ordinary = _sampled_lines(docs, lines, ORDINARY).union(_sampled_lines(wordy, F.filter(lines, lambda line: line.rlike(LICENCE_WORDS)), ORDINARY))
-    notice = reduce(or_, [_confirmed(F.col("line"), F.col("terms"), family) for family in TEXTS])
-    ordinary = ordinary.withColumn("terms", _terms(F.col("line"))).where(~notice).select(
-        "line", F.lit(0.0).alias("label"), F.pmod(F.xxhash64("line"), F.lit(2)).alias("part")).checkpoint()
-    examples = _examples()
-    learned = ordinary.where("part = 0").select("line", "label")
-    weight = max(1.0, 10 * len(examples) / max(1, learned.count()))  # most lines are ordinary, however few there are to learn from
-    known = docs.sparkSession.createDataFrame(examples, "line string, label double").withColumn("weight", F.lit(1.0))
-    words = RegexTokenizer(inputCol="line", outputCol="words", pattern="[^a-z]+")
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    counted = [HashingTF(numFeatures=1 << 12, binary=True, inputCol=c, outputCol=f"{c}_seen") for c in ("words", "pairs")]
-    features = PipelineModel([words, pairs, *counted, VectorAssembler(inputCols=["words_seen", "pairs_seen"], outputCol="features")])
-    rows = features.transform(known.union(learned.withColumn("weight", F.lit(weight)))).select("features", "label", "weight")
-    fitted = LogisticRegression(regParam=0.0003, maxIter=30, weightCol="weight", rawPredictionCol="", predictionCol="").fit(rows.coalesce(1))
-    model = PipelineModel([*features.stages, fitted])
-    highest = model.transform(ordinary.where("part = 1")).agg(
-        F.percentile_approx(_chance(), 1 - FALSE_FINDS, 10000)).first()[0]
+def train(docs: DataFrame, vocabulary: list[str]) -> tuple[PipelineModel, float]:
+    """The classifier of lines, by their column ``terms``, and the probability from which a family counts."""
+    examples = [(list(_distinct_terms(line)) + other, label, 1.0) for line, label in _examples() for other in ([], [OTHER])]  # any words may stand beside a notice
+    ordinary = _ordinary_lines(docs, vocabulary).checkpoint()
+    lines = {row.wordy: row.n for row in ordinary.groupBy("wordy").agg(F.sum("n").alias("n")).collect()}
+    # Most lines are ordinary, however many there are to learn from; the few with a licence word weigh as much as all others.
+    share = {wordy: 10 * len(examples) / len(lines) / n for wordy, n in lines.items()}
+    weight = F.col("n") * F.when(F.col("wordy"), share.get(True, 0.0)).otherwise(share.get(False, 0.0))
+    known = docs.sparkSession.createDataFrame(examples, "terms array<string>, label double, weight double")
+    seen = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+    rows = seen.transform(known.union(ordinary.select("terms", F.lit(0.0), weight))).select("features", "label", "weight")
+    fitted = LogisticRegression(regParam=0.0003, maxIter=30, weightCol="weight", rawPredictionCol="", predictionCol="").fit(rows)
+    model = PipelineModel([seen, fitted])
+    chance = F.ceil(_chance() * 10000) / 10000  # few values, so that the exact percentile stays small
+    highest = model.transform(ordinary).select("wordy", "n", chance.alias("chance")).groupBy("wordy").agg(
+        F.percentile("chance", 1 - FALSE_FINDS, F.col("n")).alias("chance")).agg(F.max("chance")).first()[0]
     return model, min(0.9, max(0.5, highest or 0.0))
 
 
@@ -184,19 +200,22 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    model, least = train(docs)
+    vocabulary = [*_known_terms([line for line, _ in _examples()]), OTHER]
+    model, least = train(docs, vocabulary)
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    found = model.transform(lines.where(F.col("line").rlike("[A-Za-z]"))).select("doc_id", "row", "number", "line", _chance().alias("chance")).where(
-        F.col("chance") >= JOINS).checkpoint()
+    lines = lines.where(F.col("line").rlike("[A-Za-z]")).withColumn("words", _words(F.col("line"))).withColumn("terms", _seen(_terms(F.col("words")), vocabulary))
+    found = model.transform(lines).select("doc_id", "row", "number", "line", _chance().alias("chance")).where(F.col("chance") >= JOINS).checkpoint()
     in_order = Window.partitionBy("row").orderBy("number")
     begins = F.coalesce(F.lag("number").over(in_order) < F.col("number") - 1, F.lit(True)) | F.col("line").rlike(OPENING)
     paragraphs = found.withColumn("begins", begins.cast("int")).withColumn("nth", F.sum("begins").over(in_order)).groupBy("doc_id", "row", "nth").agg(
         F.min("number").alias("number"), F.max("chance").alias("chance"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("number", "line"))), lambda x: x["line"]), "\n").alias("line"))
-    scored = model.transform(paragraphs.where(F.col("chance") >= least)).select("doc_id", "number", "line", _chance().alias("probability"), vector_to_array("probability").alias("p"))
+    paragraphs = paragraphs.where(F.col("chance") >= least).withColumn("all_terms", _terms(_words(F.col("line")))).withColumn("terms", _seen(F.col("all_terms"), vocabulary))
+    scored = model.transform(paragraphs).select(
+        "doc_id", "number", "line", F.col("all_terms").alias("terms"), _chance().alias("probability"), vector_to_array("probability").alias("p"))
     families = F.slice("p", 2, len(TEXTS))
-    scored = scored.withColumn("family", F.get(F.lit(FAMILIES), F.array_position(families, F.array_max(families)).cast("int"))).withColumn("terms", _terms(F.col("line")))
-    known = reduce(or_, [(F.col("family") == family) & _confirmed(F.col("line"), F.col("terms"), family) for family in TEXTS])
+    scored = scored.withColumn("family", F.get(F.lit(FAMILIES), F.array_position(families, F.array_max(families)).cast("int")))
+    known = reduce(or_, [(F.col("family") == family) & (_names(F.col("line"), NAMED[family]) | _covered(F.col("terms"), family)) for family in TEXTS])
     return scored.where((F.col("probability") >= least) & known).select("doc_id", "number", "family", "probability", F.col("line").alias("paragraph"))
 
 
