@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import textwrap
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -121,9 +121,27 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _seen(terms: Column, vocabulary: list[str]) -> Column:
-    """The distinct terms that are in the vocabulary, and ``OTHER`` if any is not."""
-    return F.array_sort(F.array_distinct(F.transform(terms, lambda term: F.when(term.isin(vocabulary), term).otherwise(OTHER))))
+def _once(value: Column) -> Column:
+    """The value as a generated column: Spark works it out once per row, not once per condition that reads it."""
+    return F.explode(F.array(value))
+
+
+def _known(terms: str, vocabulary: list[str]) -> Column:
+    """An array of terms with null for those that are not in the vocabulary; SQL text takes a long list far quicker than a column per item."""
+    return F.expr(f"transform({terms}, term -> CASE WHEN term IN ({', '.join(map(repr, vocabulary))}) THEN term END)")
+
+
+def _with_seen(lines: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Rows with a column ``line``, and its ``words`` and ``seen``: its distinct terms that are in the vocabulary, and ``OTHER`` if any is not.
+
+    Both words of a pair in the vocabulary are there too, so only such pairs are put together.
+    """
+    known, size = F.col("known"), F.size("known")
+    beside = F.zip_with(F.slice(known, 1, F.greatest(size - 1, F.lit(0))), F.slice(known, 2, F.greatest(size, F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    lines = lines.select("*", _once(_words(F.col("line"))).alias("words"))
+    lines = lines.select("*", _once(_known("words", vocabulary)).alias("known")).withColumn("beside", beside)
+    terms = F.array_distinct(F.concat(known, _known("beside", vocabulary)))
+    return lines.select("*", _once(F.array_sort(F.transform(terms, lambda term: F.coalesce(term, F.lit(OTHER))))).alias("seen")).drop("known", "beside")
 
 
 def _distinct_terms(text: str) -> dict[str, None]:
@@ -144,7 +162,7 @@ def _names(paragraph: Column, pattern: str) -> Column:
 def _covered(terms: Column, family: str) -> Column:
     """Whether enough terms consist mostly of those from a family's licence text."""
     distinct = F.array_distinct(terms)
-    share = F.size(F.array_intersect(distinct, F.lit(_known_terms(TEXTS[family])))) / F.greatest(F.size(distinct), F.lit(1))
+    share = F.size(F.array_intersect(distinct, F.split(F.lit("\n".join(_known_terms(TEXTS[family]))), "\n"))) / F.greatest(F.size(distinct), F.lit(1))
     return (F.size(terms) >= LEAST_TERMS) & (share >= COVER)
 
 
@@ -160,11 +178,12 @@ def _examples() -> list[tuple[str, float]]:
 
 def _ordinary_lines(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """All lines that are no notice and no part of one: their terms, whether they hold a licence word, and the number of such lines."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("words", _words(F.col("line"))).where(F.size("words") > 0)
-    lines = lines.withColumn("terms", _terms(F.col("words"))).withColumn("seen", _seen(F.col("terms"), vocabulary))
-    # The first half of each condition is quick and spares most lines the second.
+    lines = _with_seen(docs.select(F.explode(F.split("text", "\n")).alias("line")), vocabulary).where(F.size("words") > 0)
+    terms = _terms(F.col("words"))
+    # What is quick comes first in each condition and spares most lines the rest.
     named = F.exists("words", lambda word: word.isin(NAME_WORDS)) & _names(F.col("line"), "|".join(NAMED.values()))
-    covered = (F.size("seen") >= COVER * F.size(F.array_distinct("terms"))) & reduce(or_, [_covered(F.col("terms"), family) for family in TEXTS])
+    covered = reduce(and_, [F.size("seen") >= COVER * F.size(F.array_distinct(some)) for some in (F.col("words"), terms)]) & reduce(
+        or_, [_covered(terms, family) for family in TEXTS])
     part = (F.size("words") > 1) & ~F.array_contains("seen", OTHER)  # such as the short last line of a paragraph
     return lines.where(~(part | named | covered)).groupBy(F.col("seen").alias("terms"), F.col("line").rlike(LICENCE_WORDS).alias("wordy")).agg(F.count("*").alias("n"))
 
@@ -203,16 +222,16 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     vocabulary = [*_known_terms([line for line, _ in _examples()]), OTHER]
     model, least = train(docs, vocabulary)
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike("[A-Za-z]")).withColumn("words", _words(F.col("line"))).withColumn("terms", _seen(_terms(F.col("words")), vocabulary))
+    lines = _with_seen(lines.where(F.col("line").rlike("[A-Za-z]")), vocabulary).withColumnRenamed("seen", "terms")
     found = model.transform(lines).select("doc_id", "row", "number", "line", _chance().alias("chance")).where(F.col("chance") >= JOINS).checkpoint()
     in_order = Window.partitionBy("row").orderBy("number")
     begins = F.coalesce(F.lag("number").over(in_order) < F.col("number") - 1, F.lit(True)) | F.col("line").rlike(OPENING)
     paragraphs = found.withColumn("begins", begins.cast("int")).withColumn("nth", F.sum("begins").over(in_order)).groupBy("doc_id", "row", "nth").agg(
         F.min("number").alias("number"), F.max("chance").alias("chance"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("number", "line"))), lambda x: x["line"]), "\n").alias("line"))
-    paragraphs = paragraphs.where(F.col("chance") >= least).withColumn("all_terms", _terms(_words(F.col("line")))).withColumn("terms", _seen(F.col("all_terms"), vocabulary))
+    paragraphs = _with_seen(paragraphs.where(F.col("chance") >= least), vocabulary).withColumnRenamed("seen", "terms")
     scored = model.transform(paragraphs).select(
-        "doc_id", "number", "line", F.col("all_terms").alias("terms"), _chance().alias("probability"), vector_to_array("probability").alias("p"))
+        "doc_id", "number", "line", _terms(F.col("words")).alias("terms"), _chance().alias("probability"), vector_to_array("probability").alias("p"))
     families = F.slice("p", 2, len(TEXTS))
     scored = scored.withColumn("family", F.get(F.lit(FAMILIES), F.array_position(families, F.array_max(families)).cast("int")))
     known = reduce(or_, [(F.col("family") == family) & (_names(F.col("line"), NAMED[family]) | _covered(F.col("terms"), family)) for family in TEXTS])
