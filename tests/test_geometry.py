@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import curves as C
 from tessera.functions import geometry as G
 from tessera.functions.kernels import douglas_peucker, hull_indices, intersection_area
-from tessera.operators.pointsets import bowyer_watson
+from tessera.operators.pointsets import bowyer_watson, circumcircle, local_delaunay
 from tessera.sources.wkb import decode_wkb, encode_wkb
 
 SQUARE_WITH_HOLE = "POLYGON ((-1 -1, 1 -1, 1 1, -1 1, -1 -1), (-0.5 0, 0 0.5, 0.5 0, 0 -0.5, -0.5 0))"
@@ -153,6 +154,21 @@ def test_four_site_delaunay():
     assert sorted(tuple(sorted(t)) for t in tris) == [(0, 1, 3), (0, 2, 3)]
 
 
+def test_only_sites_near_the_border_of_a_cell_stay_open():
+    x, y = np.random.default_rng(5).random((2, 1500))
+    sites = pd.DataFrame({"id": np.arange(1500), "x": x, "y": y, "open": True})
+    found = set()
+    for level in range(3):  # 16 cells, 4 cells, one cell
+        side = 0.25 * 2 ** level
+        rows = pd.concat([local_delaunay(0.25, level, 0.0, 0.0)(cell) for _, cell in sites.groupby([sites["x"] // side, sites["y"] // side])])
+        found |= {(r.a, r.b, r.c) for r in rows[rows["kind"] == "tri"].itertuples() if r.in_cell and not r.in_child}
+        sites = rows[rows["kind"] == "site"][["site", "x", "y", "open"]].set_axis(["id", "x", "y", "open"], axis=1).astype({"id": int, "open": bool})
+    still_open = sites[sites["open"]]
+    assert np.minimum.reduce([still_open["x"], 1 - still_open["x"], still_open["y"], 1 - still_open["y"]]).max() < 0.15
+    whole = [(sorted(t), circumcircle(*(v for k in t for v in (x[k], y[k])))) for t in bowyer_watson(x, y)[0]]
+    assert found == {tuple(t) for t, (ux, uy, r) in whole if r < min(ux, uy, 1 - ux, 1 - uy)}
+
+
 def test_intersection_area_kernel():
     def sq(x0, y0, x1, y1, ccw=True):
         p = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
